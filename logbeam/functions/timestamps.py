@@ -60,3 +60,8 @@ def local_date(epoch_seconds: Column, offset: Column) -> Column:
 def date_text(year: Column, month: Column, day: Column) -> Column:
     """Partition integers to ``yyyy-MM-dd``."""
     return F.format_string("%04d-%02d-%02d", year, month, day)
+
+
+def ntz_to_epoch(ts_ntz: Column) -> Column:
+    """Whole epoch seconds of a ``timestamp_ntz`` read as UTC wall time."""
+    return F.timestamp_diff("SECOND", _EPOCH_NTZ, ts_ntz)

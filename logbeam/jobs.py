@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeam.operators import classify as C
+from logbeam.operators import clients as CL
+from logbeam.operators import deliveries as D
+from logbeam.operators import endpoints as EP
 from logbeam.operators import metrics as M
+from logbeam.operators import quality as Q
+from logbeam.plans import reports as R
 from logbeam.session import use_utc
 from logbeam.sources.raw_logs import lines_for_dates
 from logbeam.sources.tables import LogTables
@@ -55,3 +60,220 @@ def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 def hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly request count, error rate, mean and P95 latency, bytes per endpoint and class."""
     return M.hourly_metrics(_classified(spark, root))
+
+
+# ---- metric variants -------------------------------------------------------
+
+def endpoint_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, hour and endpoint: requests, failed requests, error rate."""
+    return M.endpoint_error_rate(_classified(spark, root))
+
+
+def hourly_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and hour over all endpoints: requests, error rate, exact P95, bytes."""
+    return M.hourly_traffic_totals(_classified(spark, root))
+
+
+def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact P50, P95 and P99 per hourly metric group."""
+    return M.latency_percentiles(_classified(spark, root))
+
+
+def sample_size_warning(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly metric rows flagged when fewer than 20 requests back their P95."""
+    return M.sample_size_warning(M.hourly_metrics(_classified(spark, root)))
+
+
+def custom_window_metrics(spark: SparkSession, root: str, width_hours: int = 1) -> DataFrame:
+    """The hourly metrics with windows of a configurable number of hours."""
+    return M.custom_window_metrics(_classified(spark, root), width_hours)
+
+
+def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily metrics per UTC window date, recomputed from events."""
+    return M.daily_rollup(_classified(spark, root))
+
+
+def declared_aggregations(spark: SparkSession, root: str, declarations=M.DEFAULT_DECLARATIONS) -> DataFrame:
+    """Hourly metrics named by a configuration list instead of fixed code."""
+    return M.declared_aggregations(_classified(spark, root), declarations)
+
+
+# ---- clients ---------------------------------------------------------------
+
+def ip_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and client address: requests, endpoints, mean latency, errors, bytes."""
+    return CL.ip_activity(_classified(spark, root))
+
+
+def top_ips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Each date's busiest client addresses."""
+    return CL.top_ips(_classified(spark, root), n)
+
+
+def bot_ip_hours(spark: SparkSession, root: str, threshold: int = 1000) -> DataFrame:
+    """Client addresses with at least ``threshold`` requests in one hour window."""
+    return CL.bot_ip_hours(_classified(spark, root), threshold)
+
+
+# ---- quality ---------------------------------------------------------------
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the counters a daily run reports."""
+    return Q.run_summary(_classified(spark, root))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, whether a load may proceed."""
+    return Q.quality_gate(_classified(spark, root))
+
+
+def rejection_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and full reason, rejected lines and their share."""
+    return Q.rejection_breakdown(_classified(spark, root))
+
+
+def rejection_health_band(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the rejection rate and its health band."""
+    return Q.rejection_health_band(_classified(spark, root))
+
+
+def rejection_rate_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Dates whose rejection rate stands out against the previous week."""
+    return Q.rejection_rate_anomaly(_classified(spark, root))
+
+
+def server_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Rejection rate and reason mix per server and date."""
+    return Q.server_rejection_rate(_classified(spark, root), _tables(spark, root).log_deliveries())
+
+
+def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, valid lines written for another date or landing in another window date."""
+    return Q.late_line_report(_classified(spark, root))
+
+
+def hour_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the UTC hours without any valid request."""
+    return Q.hour_coverage_gaps(_classified(spark, root))
+
+
+def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines repeated on the same date."""
+    return Q.duplicate_line_report(_all_lines(spark, root))
+
+
+# ---- endpoints -------------------------------------------------------------
+
+def endpoint_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and endpoint: requests, clients, bytes, error rate, mean latency."""
+    return EP.endpoint_daily_traffic(_classified(spark, root))
+
+
+def method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, endpoint and method: requests and share."""
+    return EP.method_mix(_classified(spark, root))
+
+
+def status_code_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and status code: requests and share of the day."""
+    return EP.status_code_distribution(_classified(spark, root))
+
+
+def top_endpoints_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's ten busiest endpoints."""
+    return EP.top_endpoints_daily(_classified(spark, root))
+
+
+def slowest_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's ten endpoints with the highest P95 among those with 20+ requests."""
+    return EP.slowest_endpoints(_classified(spark, root))
+
+
+def latency_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each endpoint's daily P95."""
+    return EP.latency_regression(_classified(spark, root))
+
+
+def error_spike_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hour windows whose error rate jumps three SDs above the endpoint's prior week."""
+    return EP.error_spike_windows(_classified(spark, root))
+
+
+def endpoint_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints that differ only by case, trailing slash or percent-encoding."""
+    return EP.endpoint_spelling_variants(_classified(spark, root))
+
+
+# ---- deliveries ------------------------------------------------------------
+
+def skip_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Which delivery of repeated file content counts."""
+    t = _tables(spark, root)
+    return D.skip_duplicate_deliveries(t.log_deliveries(), t.access_lines())
+
+
+def missing_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Server-days whose file never arrived or arrived empty."""
+    t = _tables(spark, root)
+    return D.missing_log_files(t.log_deliveries(), t.access_lines())
+
+
+def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How long after its day each file arrived."""
+    return D.delivery_lag(_tables(spark, root).log_deliveries())
+
+
+# ---- stored tables ---------------------------------------------------------
+
+def metrics_by_time_range(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Stored metric rows in an inclusive window range."""
+    return R.metrics_by_time_range(_tables(spark, root).metric_history(), start, end)
+
+
+def metrics_by_endpoint(spark: SparkSession, root: str, endpoint: str = "/api/v2/checkout") -> DataFrame:
+    """Stored metric rows of one endpoint."""
+    return R.metrics_by_endpoint(_tables(spark, root).metric_history(), endpoint)
+
+
+def metrics_by_status(spark: SparkSession, root: str, category: str = "5xx") -> DataFrame:
+    """Stored metric rows of one status class."""
+    return R.metrics_by_status(_tables(spark, root).metric_history(), category)
+
+
+def metrics_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten stored metric rows."""
+    return R.metrics_preview(_tables(spark, root).metric_history())
+
+
+def busiest_ips(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest stored top-IP rows."""
+    return R.busiest_ips(_tables(spark, root).top_ip_history())
+
+
+def stored_rejection_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Stored dead letters per reason, most frequent first."""
+    return R.stored_rejection_breakdown(_tables(spark, root).dead_letter_history())
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the three stored tables."""
+    t = _tables(spark, root)
+    return R.table_row_counts(
+        {
+            "metric_history": t.metric_history(),
+            "dead_letter_history": t.dead_letter_history(),
+            "top_ip_history": t.top_ip_history(),
+        }
+    )
+
+
+def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between stored metrics and metrics recomputed from the raw lines."""
+    t = _tables(spark, root)
+    return R.metrics_reconciliation(t.metric_history(), M.hourly_metrics(_classified(spark, root)))
+
+
+def late_overwrite_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Metric keys produced by more than one log date."""
+    return R.late_overwrite_audit(M.hourly_metrics(_classified(spark, root)))

@@ -203,12 +203,15 @@ def with_window(events: DataFrame, width_hours: int = 1) -> DataFrame:
     )
 
 
-def valid_events(classified: DataFrame, width_hours: int = 1) -> DataFrame:
-    """Valid lines with their derived event columns and the internal latency."""
-    df = classified.filter(F.col("reason").isNull())
-    df = df.withColumns(
+def event_columns(classified: DataFrame, width_hours: int = 1) -> DataFrame:
+    """Adds the derived event columns to every line (null on rejected lines).
+
+    ``endpoint`` (target before the first ``?``), ``status_category``,
+    ``response_time_ms`` and ``window_start``.
+    """
+    df = classified.withColumns(
         {
-            "endpoint": endpoint_of(F.col("target")),
+            "endpoint": F.when(F.col("reason").isNull(), endpoint_of(F.col("target"))),
             "status_category": status_category(F.col("status_code")),
             "response_time_ms": F.col("latency_c") / 100.0,
         }
@@ -216,6 +219,11 @@ def valid_events(classified: DataFrame, width_hours: int = 1) -> DataFrame:
     return with_window(df, width_hours)
 
 
+def valid_events(classified: DataFrame, width_hours: int = 1) -> DataFrame:
+    """Valid lines with their derived event columns and the internal latency."""
+    return event_columns(classified.filter(F.col("reason").isNull()), width_hours)
+
+
 EVENT_COLUMNS = (
     "ip",
     "timestamp",

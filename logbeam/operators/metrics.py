@@ -230,3 +230,49 @@ SELECT log_date, window_start, endpoint, status_category, request_count,
 FROM g
 WINDOW w AS (PARTITION BY log_date, window_start, endpoint)
 """
+
+ENDPOINT_ERROR_RATE_SQL = CLASSIFIED_LINES_CTE + """
+SELECT log_date, window_start, endpoint, count(*) AS request_count,
+    count(*) FILTER (WHERE status_code >= 400) AS error_count,
+    round_even(100.0 * count(*) FILTER (WHERE status_code >= 400) / count(*), 2) AS error_rate
+FROM events GROUP BY ALL
+"""
+
+HOURLY_TRAFFIC_TOTALS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT log_date, window_start, count(*) AS request_count,
+    round_even(100.0 * count(*) FILTER (WHERE status_code >= 400) / count(*), 2) AS error_rate,
+    round_even(round_even(quantile_cont(c::DOUBLE, 0.95) * 20, 0) / 20, 0) / 100 AS p95_response_ms,
+    sum(bytes_sent) AS total_bytes
+FROM events GROUP BY ALL
+"""
+
+LATENCY_PERCENTILES_SQL = CLASSIFIED_LINES_CTE + """
+SELECT log_date, window_start, endpoint, status_category, count(*) AS request_count,
+    round_even(round_even(quantile_cont(c::DOUBLE, 0.50) * 100, 0) / 100, 0) / 100 AS p50_response_ms,
+    round_even(round_even(quantile_cont(c::DOUBLE, 0.95) * 100, 0) / 100, 0) / 100 AS p95_response_ms,
+    round_even(round_even(quantile_cont(c::DOUBLE, 0.99) * 100, 0) / 100, 0) / 100 AS p99_response_ms
+FROM events GROUP BY ALL
+"""
+
+SAMPLE_SIZE_WARNING_SQL = CLASSIFIED_LINES_CTE + """
+SELECT log_date, window_start, endpoint, status_category, count(*) AS request_count,
+    round_even(round_even(quantile_cont(c::DOUBLE, 0.95) * 20, 0) / 20, 0) / 100 AS p95_response_ms,
+    count(*) < 20 AS sample_size_warning
+FROM events GROUP BY ALL
+"""
+
+DAILY_ROLLUP_SQL = CLASSIFIED_LINES_CTE + """
+, g AS (
+    SELECT CAST(window_start AS DATE) AS window_date, endpoint, status_category, count(*) AS request_count,
+        count(*) FILTER (WHERE status_code >= 400) AS errors, sum(c) AS csum,
+        quantile_cont(c::DOUBLE, 0.95) AS p, sum(bytes_sent) AS total_bytes
+    FROM events GROUP BY ALL
+)
+SELECT window_date, endpoint, status_category, request_count,
+    round_even(100.0 * sum(errors) OVER w / sum(request_count) OVER w, 2) AS error_rate,
+    round_even(csum / request_count, 0) / 100 AS avg_response_ms,
+    round_even(round_even(p * 20, 0) / 20, 0) / 100 AS p95_response_ms,
+    total_bytes
+FROM g
+WINDOW w AS (PARTITION BY window_date, endpoint)
+"""
