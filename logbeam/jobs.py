@@ -11,6 +11,7 @@ what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logbeam.operators import classify as C
 from logbeam.operators import clients as CL
@@ -18,9 +19,11 @@ from logbeam.operators import deliveries as D
 from logbeam.operators import endpoints as EP
 from logbeam.operators import metrics as M
 from logbeam.operators import quality as Q
+from logbeam.plans import daily
 from logbeam.plans import reports as R
-from logbeam.session import use_utc
-from logbeam.sources.raw_logs import lines_for_dates
+from logbeam.session import fresh_work_dir, use_utc
+from logbeam.sinks.store import LogStore
+from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates
 from logbeam.sources.tables import LogTables
 
 
@@ -277,3 +280,73 @@ def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def late_overwrite_audit(spark: SparkSession, root: str) -> DataFrame:
     """Metric keys produced by more than one log date."""
     return R.late_overwrite_audit(M.hourly_metrics(_classified(spark, root)))
+
+
+# ---- loads -----------------------------------------------------------------
+
+def _seeded_store(spark: SparkSession, root: str, metrics=True, dead_letters=True, top_ips=True) -> LogStore:
+    """A new store under the checkpoint folder holding the stored history tables."""
+    t = _tables(spark, root)
+    store = LogStore(spark, fresh_work_dir(spark, "logbeam-store"))
+    store.seed(
+        t.metric_history() if metrics else None,
+        t.dead_letter_history() if dead_letters else None,
+        t.top_ip_history() if top_ips else None,
+    )
+    return store
+
+
+def _now():
+    return F.lit(daily.now_utc()).cast("timestamp_ntz")
+
+
+def upsert_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The stored metric table after merging the hourly metrics of every log date."""
+    store = _seeded_store(spark, root, dead_letters=False, top_ips=False)
+    store.upsert_metrics(M.hourly_metrics(_classified(spark, root)), _now(), "all-dates")
+    return store.metrics()
+
+
+def append_new_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The stored dead-letter table after adding every rejected line not yet stored."""
+    store = _seeded_store(spark, root, metrics=False, top_ips=False)
+    store.append_dead_letters(C.rejected_lines(_classified(spark, root)), _now(), "all-dates")
+    return store.dead_letters()
+
+
+def replace_top_ips_day(spark: SparkSession, root: str) -> DataFrame:
+    """The stored top-IP table after replacing each loaded date's list."""
+    store = _seeded_store(spark, root, metrics=False, dead_letters=False)
+    store.replace_top_ips(CL.top_ips(_classified(spark, root), 10), _now())
+    return store.top_ips()
+
+
+def latest_log_date(spark: SparkSession, root: str) -> str:
+    """The most recent partition date present (one aggregate row)."""
+    t = _tables(spark, root).access_lines()
+    row = t.agg(F.max(F.make_date("year", "month", "day")).alias("d")).collect()[0]
+    return row["d"].isoformat()
+
+
+def daily_log_load(spark: SparkSession, root: str, date=None) -> DataFrame:
+    """One day's load into a copy of the stored tables; returns its summary row.
+
+    ``date`` defaults to the most recent date present in the line table.
+    """
+    date = date or latest_log_date(spark, root)
+    store = _seeded_store(spark, root)
+    lines = lines_for_dates(_tables(spark, root).access_lines(), [date])
+    return daily.load_dates(spark, lines, store, [date])
+
+
+def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Loads a range of dates (default: every date present) as sequential daily runs."""
+    t = _tables(spark, root)
+    if first is None or last is None:
+        present = dates_present(lines_for_dates(t.access_lines(), "all"))
+        first = first or present[0]
+        last = last or present[-1]
+    days = date_range(first, last)
+    store = _seeded_store(spark, root)
+    lines = lines_for_dates(t.access_lines(), days)
+    return daily.load_dates(spark, lines, store, days)
