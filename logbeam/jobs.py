@@ -19,12 +19,14 @@ from logbeam.operators import deliveries as D
 from logbeam.operators import endpoints as EP
 from logbeam.operators import metrics as M
 from logbeam.operators import quality as Q
+from logbeam.operators import sketches as SK
 from logbeam.plans import daily
 from logbeam.plans import reports as R
 from logbeam.session import fresh_work_dir, use_utc
 from logbeam.sinks.store import LogStore
 from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates
 from logbeam.sources.tables import LogTables
+from logbeam.streaming import jobs as ST
 
 
 def _tables(spark: SparkSession, root: str) -> LogTables:
@@ -350,3 +352,76 @@ def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None) ->
     store = _seeded_store(spark, root)
     lines = lines_for_dates(t.access_lines(), days)
     return daily.load_dates(spark, lines, store, days)
+
+
+# ---- sketches --------------------------------------------------------------
+
+def approx_hourly_p95(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly P95 per metric group from bounded KLL sketches (exact for small groups)."""
+    return SK.approx_hourly_p95(_classified(spark, root))
+
+
+def approx_distinct_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and endpoint, HLL estimates of distinct client addresses."""
+    return SK.approx_distinct_ips(_classified(spark, root))
+
+
+def approx_heavy_hitter_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses with at least 1% of a date's valid requests."""
+    return SK.approx_heavy_hitter_ips(_classified(spark, root))
+
+
+def sketch_daily_p95_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Daily P95 per endpoint merged from hourly latency sketches."""
+    return SK.sketch_daily_p95_rollup(SK.hourly_latency_sketches(_classified(spark, root)))
+
+
+# ---- streaming -------------------------------------------------------------
+
+def _stream_source(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return ST.stream_lines_from_table(spark, LogTables(spark, root).path("access_lines"))
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly metrics kept up to date as lines stream in (run here until the input is drained)."""
+    work = fresh_work_dir(spark, "logbeam-stream")
+    query, table = ST.streaming_hourly_metrics(spark, _stream_source(spark, root), f"{work}/metrics", f"{work}/ckpt")
+    _finish(query)
+    return table.read().drop("window_date")
+
+
+def streaming_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters written as lines stream in, at most once per line and date."""
+    work = fresh_work_dir(spark, "logbeam-stream")
+    stored = _tables(spark, root).dead_letter_history()
+    query, table = ST.streaming_dead_letters(
+        spark, _stream_source(spark, root), stored, f"{work}/dead_letters", f"{work}/ckpt"
+    )
+    _finish(query)
+    return stored.unionByName(table.read().select(*stored.columns))
+
+
+def streaming_rejection_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Server-dates whose rejection rate is above 5%, maintained as lines stream in."""
+    work = fresh_work_dir(spark, "logbeam-stream")
+    query, table = ST.streaming_rejection_alert(
+        spark, _stream_source(spark, root), _tables(spark, root).log_deliveries(),
+        f"{work}/alerts", f"{work}/alert_log", f"{work}/ckpt",
+    )
+    _finish(query)
+    return table.read()
+
+
+def streaming_error_rate_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Hour windows whose endpoint error rate exceeds 25% with 20+ requests, kept up to date."""
+    work = fresh_work_dir(spark, "logbeam-stream")
+    query, table = ST.streaming_error_rate_alert(spark, _stream_source(spark, root), f"{work}/alerts", f"{work}/ckpt")
+    _finish(query)
+    return table.read().drop("window_date")
