@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 # The two accepted layouts: numeric offset without and with a colon ("Z" fits both).
 TIME_LAYOUTS = ("d/MMM/yyyy:H:m:s XX", "d/MMM/yyyy:H:m:s XXX")
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def parse_log_time(text: Column) -> Column:
@@ -39,7 +40,7 @@ def offset_seconds(text: Column) -> Column:
 
 def epoch_to_ntz(seconds: Column) -> Column:
     """Whole epoch seconds to a ``timestamp_ntz`` of the UTC wall time."""
-    return F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
 def window_start_epoch(epoch_seconds: Column, offset: Column, width_hours: int = 1) -> Column:
@@ -64,4 +65,4 @@ def date_text(year: Column, month: Column, day: Column) -> Column:
 
 def ntz_to_epoch(ts_ntz: Column) -> Column:
     """Whole epoch seconds of a ``timestamp_ntz`` read as UTC wall time."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, ts_ntz)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), ts_ntz)

@@ -10,21 +10,28 @@ what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logbeam import schemas
+from logbeam.operators import behaviour as BH
 from logbeam.operators import classify as C
 from logbeam.operators import clients as CL
 from logbeam.operators import deliveries as D
 from logbeam.operators import endpoints as EP
+from logbeam.operators import forecast as FC
 from logbeam.operators import metrics as M
 from logbeam.operators import quality as Q
 from logbeam.operators import sketches as SK
 from logbeam.plans import daily
+from logbeam.plans import maintenance as MT
 from logbeam.plans import reports as R
-from logbeam.session import fresh_work_dir, use_utc
+from logbeam.session import checkpoint_dir, fresh_work_dir, use_utc
+from logbeam.sinks import conformance as CF
 from logbeam.sinks.store import LogStore
-from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates
+from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates, require_dates
 from logbeam.sources.tables import LogTables
 from logbeam.streaming import jobs as ST
 
@@ -425,3 +432,74 @@ def streaming_error_rate_alert(spark: SparkSession, root: str) -> DataFrame:
     query, table = ST.streaming_error_rate_alert(spark, _stream_source(spark, root), f"{work}/alerts", f"{work}/ckpt")
     _finish(query)
     return table.read().drop("window_date")
+
+
+# ---- parsing variants, search and raw maintenance --------------------------
+
+def multi_format_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Every line against the project's format, then the same with referrer and user agent."""
+    return C.multi_format_outcomes(_all_lines(spark, root))
+
+
+def raw_event_search(spark: SparkSession, root: str, ip: str = "100.64.23.7",
+                     start: str = "2025-09-17 14:00:00", end: str = "2025-09-17 16:00:00") -> DataFrame:
+    """Valid events of one client address in a UTC time range, whatever file date."""
+    return C.raw_event_search(_all_lines(spark, root), ip, start, end)
+
+
+def ingest_day_partition(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Raw lines of the requested dates (default: every date present), blank lines included."""
+    t = _tables(spark, root).access_lines()
+    if dates is None:
+        dates = dates_present(lines_for_dates(t, "all"))
+    lines = lines_for_dates(t, dates, extra=())
+    require_dates(lines, dates)
+    return lines
+
+
+def hourly_raw_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines rewritten into partitions by log date and event hour; returns what was written."""
+    out = f"{fresh_work_dir(spark, 'logbeam-hourly')}/lines"
+    MT.write_hourly_partitions(_all_lines(spark, root), out)
+    return spark.read.schema("value string, log_date string, hour int").parquet(out).select("value", "log_date", "hour")
+
+
+def retention_purge(spark: SparkSession, root: str, as_of: str = "2025-10-15") -> DataFrame:
+    """Applies the retention policy into a new folder and reports rows before, removed and kept."""
+    t = _tables(spark, root)
+    lines = lines_for_dates(t.access_lines(), "all")
+    MT.apply_retention(lines, t.dead_letter_history(), t.metric_history(),
+                       fresh_work_dir(spark, "logbeam-retention"), as_of)
+    return R.retention_counts(t.access_lines(), t.dead_letter_history(), t.metric_history(), as_of)
+
+
+# ---- stored-table checks ---------------------------------------------------
+
+def conform_stored_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the declared types, required columns and keys in the stored tables."""
+    t = _tables(spark, root)
+    parts = [
+        CF.conformance(t.metric_history(), "metric_history", schemas.HOURLY_METRICS_TABLE, schemas.HOURLY_METRICS_KEY),
+        CF.conformance(t.dead_letter_history(), "dead_letter_history", schemas.DEAD_LETTER_TABLE,
+                       schemas.DEAD_LETTER_KEY),
+        CF.conformance(t.top_ip_history(), "top_ip_history", schemas.TOP_IPS_TABLE, schemas.TOP_IPS_KEY),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---- planning and behaviour ------------------------------------------------
+
+def traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next day's hourly requests per endpoint from stored and recomputed hourly metrics."""
+    t = _tables(spark, root)
+    counts = FC.hourly_requests(t.metric_history(), M.hourly_metrics(_classified(spark, root)))
+    checkpoint_dir(spark)
+    # Cut the lineage once: the target date and the forecast both read the counts.
+    counts = counts.checkpoint(eager=True)
+    target = dt.date.fromisoformat(latest_log_date(spark, root)) + dt.timedelta(days=1)
+    return FC.forecast_next_day(counts, target)
+
+
+def ip_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Client addresses grouped by behaviour into bot, scanner and human profiles."""
+    return BH.ip_behavior_clusters(_classified(spark, root))

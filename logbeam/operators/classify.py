@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.functions.logformat import COMMON_FORMAT, FIELDS, LogFormat
+from logbeam.functions.logformat import COMBINED_FORMAT, COMMON_FORMAT, FIELDS, LogFormat
 from logbeam.functions.text import endpoint_of, status_category, strip_line, truncate_raw_line
 from logbeam.functions.timestamps import (
     epoch_to_ntz,
@@ -61,14 +61,19 @@ def _packed_fields(stripped: Column, fmt: LogFormat) -> Column:
     return F.regexp_replace(stripped, F.lit(fmt.anchored), F.lit(replacement))
 
 
-def _match_columns(df: DataFrame, fmt: LogFormat, prefix: str) -> DataFrame:
-    """Adds ``{prefix}matched`` and the seven captured texts for one format."""
+def _match_columns(df: DataFrame, fmt: LogFormat, prefix: str, skip: Column | None = None) -> DataFrame:
+    """Adds ``{prefix}matched`` and the seven captured texts for one format.
+
+    Rows where ``skip`` holds (an earlier format already fits) do not run
+    this format's regex at all.
+    """
     stripped = F.col("_stripped")
     packed = F.col(f"{prefix}_packed")
-    df = df.withColumn(f"{prefix}_packed", _packed_fields(stripped, fmt))
+    skip = F.lit(False) if skip is None else skip
+    df = df.withColumn(f"{prefix}_packed", F.when(~skip, _packed_fields(stripped, fmt)))
     starts_with_mark = F.startswith(stripped, F.lit(_MARK))
     matched = (
-        F.when(stripped == "", F.lit(False))
+        F.when(skip | (stripped == ""), F.lit(False))
         .when(starts_with_mark, stripped.rlike(fmt.anchored))
         .otherwise(F.startswith(packed, F.lit(_MARK)))
     )
@@ -154,8 +159,11 @@ def classify_lines_multi(
         raise ValueError("at least one log format is needed")
     value = F.col(value_col)
     df = lines.withColumn("_stripped", strip_line(value))
+    earlier = None
     for i, fmt in enumerate(formats):
-        df = _match_columns(df, fmt, f"_m{i}")
+        df = _match_columns(df, fmt, f"_m{i}", earlier)
+        hit = F.col(f"_m{i}matched")
+        earlier = hit if earlier is None else (earlier | hit)
     matched = F.lit(False)
     for i in range(len(formats)):
         matched = matched | F.col(f"_m{i}matched")
@@ -281,25 +289,64 @@ def line_outcomes(classified: DataFrame) -> DataFrame:
     return classified.select("value", "log_date", "reason")
 
 
+def multi_format_outcomes(lines: DataFrame, formats=None) -> DataFrame:
+    """Every line against several formats: value, log_date, the fitting format and reason."""
+    formats = formats or [COMMON_FORMAT, COMBINED_FORMAT]
+    return classify_lines_multi(lines, formats).select("value", "log_date", "format", "reason")
+
+
+def raw_event_search(lines: DataFrame, ip: str, start, end) -> DataFrame:
+    """Valid events of one client address with ``start <= timestamp < end``, any file date.
+
+    Lines that do not contain the address text cannot match, so a cheap
+    substring filter runs before the regex.
+    """
+    candidates = lines.filter(F.col("value").contains(ip))
+    events = parsed_events(classify_lines(candidates))
+    return events.filter(
+        (F.col("ip") == F.lit(ip))
+        & (F.col("timestamp") >= F.lit(start).cast("timestamp"))
+        & (F.col("timestamp") < F.lit(end).cast("timestamp"))
+    )
+
+
 # Reference statement of the classification in DuckDB SQL, over a view named
 # access_lines.  It is a CTE prefix: ``classified`` has one row per line with
-# log_date, the captured texts, reason, and for valid lines ts (UTC instant),
-# off (offset seconds), st (status), b (bytes) and c (hundredths of a ms).
-CLASSIFIED_LINES_CTE = r"""
+# log_date, the captured texts, the fitting format, reason, and for valid
+# lines ts (UTC instant), off (offset seconds), st (status), b (bytes) and c
+# (hundredths of a ms); ``events`` holds the valid lines as events.
+COMMON_RE2 = r'(\S+)\s+-\s+-\s+\[([^\]]+)\]\s+"(\w+)\s+(\S+)\s+HTTP/[\d.]+"\s+(\d{3})\s+(\d+)\s+([\d.]+)'
+COMBINED_RE2 = (
+    r'(\S+)\s+-\s+-\s+\[([^\]]+)\]\s+"(\w+)\s+(\S+)\s+HTTP/[\d.]+"\s+(\d{3})\s+(\d+)\s+'
+    r'"[^"]*"\s+"[^"]*"\s+([\d.]+)'
+)
+_FIELD_LIST = "['ip', 'time_text', 'method', 'target', 'status_text', 'bytes_text', 'seconds_text']"
+
+
+def classification_sql(patterns) -> str:
+    """The DuckDB CTE prefix for ``(name, RE2 pattern)`` formats tried in order."""
+    oks = ", ".join(
+        f"coalesce(regexp_full_match(s, '{p}'), false) AS ok{i}, regexp_extract(s, '^{p}$', {_FIELD_LIST}) AS f{i}"
+        for i, (_, p) in enumerate(patterns)
+    )
+    any_ok = " OR ".join(f"ok{i}" for i in range(len(patterns)))
+    pick = " ".join(f"WHEN ok{i} THEN f{i}" for i in range(len(patterns)))
+    fmt = " ".join(f"WHEN ok{i} THEN '{n}'" for i, (n, _) in enumerate(patterns))
+    return f"""
 WITH lines AS (
     SELECT value, printf('%04d-%02d-%02d', year, month, day) AS log_date, delivery_id
     FROM access_lines
 ), stripped AS (
     SELECT *, trim(value, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(133) || chr(160)) AS s
     FROM lines
+), tried AS (
+    SELECT *, {oks} FROM stripped
 ), matched AS (
-    SELECT *,
-        coalesce(regexp_full_match(s, '(\S+)\s+-\s+-\s+\[([^\]]+)\]\s+"(\w+)\s+(\S+)\s+HTTP/[\d.]+"\s+(\d{3})\s+(\d+)\s+([\d.]+)'), false) AS ok,
-        regexp_extract(s, '^(\S+)\s+-\s+-\s+\[([^\]]+)\]\s+"(\w+)\s+(\S+)\s+HTTP/[\d.]+"\s+(\d{3})\s+(\d+)\s+([\d.]+)$',
-            ['ip', 'time_text', 'method', 'target', 'status_text', 'bytes_text', 'seconds_text']) AS f
-    FROM stripped
+    SELECT value, log_date, delivery_id, s, s <> '' AND ({any_ok}) AS ok,
+        CASE WHEN s <> '' THEN CASE {fmt} END END AS format, CASE {pick} END AS f
+    FROM tried
 ), typed AS (
-    SELECT value, log_date, delivery_id, s, ok,
+    SELECT value, log_date, delivery_id, s, ok, format,
         CASE WHEN ok THEN f.ip END AS ip,
         CASE WHEN ok THEN f.time_text END AS time_text,
         CASE WHEN ok THEN f.method END AS method,
@@ -309,7 +356,7 @@ WITH lines AS (
         CASE WHEN ok THEN f.seconds_text END AS seconds_text,
         TRY_CAST(f.status_text AS INTEGER) AS st0,
         TRY_CAST(f.seconds_text AS DECIMAL(30, 12)) AS secs0,
-        CASE WHEN regexp_full_match(f.time_text, '[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} (Z|[+-][0-9]{2}:?[0-9]{2})')
+        CASE WHEN regexp_full_match(f.time_text, '[0-9]{{1,2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}} (Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
              THEN try_strptime(f.time_text, '%d/%b/%Y:%H:%M:%S %z') END AS ts0,
         TRY_CAST(f.bytes_text AS BIGINT) AS b0
     FROM matched
@@ -326,10 +373,10 @@ WITH lines AS (
             WHEN b0 IS NULL THEN 'invalid_field:bytes_not_integer=' || bytes_text
         END AS reason,
         ts0 AS ts,
-        CASE WHEN right(time_text, 1) = 'Z' THEN 0
+        CASE WHEN ts0 IS NULL THEN NULL WHEN right(time_text, 1) = 'Z' THEN 0
              ELSE (CASE WHEN substr(split_part(time_text, ' ', 2), 1, 1) = '-' THEN -1 ELSE 1 END)
-                  * (CAST(substr(split_part(time_text, ' ', 2), 2, 2) AS INTEGER) * 3600
-                     + CAST(right(split_part(time_text, ' ', 2), 2) AS INTEGER) * 60)
+                  * (TRY_CAST(substr(split_part(time_text, ' ', 2), 2, 2) AS INTEGER) * 3600
+                     + TRY_CAST(right(split_part(time_text, ' ', 2), 2) AS INTEGER) * 60)
         END AS off,
         st0 AS st,
         b0 AS b,
@@ -345,6 +392,9 @@ WITH lines AS (
 )
 """
 
+
+CLASSIFIED_LINES_CTE = classification_sql([("common_time", COMMON_RE2)])
+
 CLASSIFY_LOG_LINES_SQL = CLASSIFIED_LINES_CTE + "SELECT value, log_date, reason FROM classified"
 
 EXTRACT_LOG_FIELDS_SQL = CLASSIFIED_LINES_CTE + """
@@ -362,3 +412,23 @@ REJECTED_LINES_SQL = CLASSIFIED_LINES_CTE + """
 SELECT substr(value, 1, 500) AS raw_line, reason AS rejection_reason, log_date
 FROM classified WHERE reason IS NOT NULL
 """
+
+MULTI_FORMAT_PARSE_SQL = classification_sql([("common_time", COMMON_RE2), ("combined_time", COMBINED_RE2)]) + """
+SELECT value, log_date, CASE WHEN ok THEN format END AS format, reason FROM classified
+"""
+
+RAW_EVENT_SEARCH_SQL = CLASSIFIED_LINES_CTE + """
+SELECT ip, ts AS "timestamp", method, endpoint, status_code, status_category, bytes_sent,
+    response_time_ms, window_start, log_date
+FROM events
+WHERE ip = '100.64.23.7' AND ts >= TIMESTAMPTZ '2025-09-17 14:00:00+00' AND ts < TIMESTAMPTZ '2025-09-17 16:00:00+00'
+"""
+
+INGEST_DAY_PARTITION_SQL = "SELECT value, printf('%04d-%02d-%02d', year, month, day) AS log_date FROM access_lines"
+
+HOURLY_RAW_PARTITIONS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT value, log_date,
+    CASE WHEN reason IS NULL THEN CAST(hour(make_timestamp(
+        (epoch(ts)::BIGINT - (((epoch(ts)::BIGINT + off) % 3600) + 3600) % 3600) * 1000000)) AS INTEGER) END AS hour
+FROM classified
+"""

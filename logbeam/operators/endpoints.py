@@ -7,9 +7,6 @@ spellings that would merge under a normal form.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from logbeam.functions.numeric import (
     scaled_to_2dp,
     scaled_to_double,
 )
+from logbeam.functions.endpoint_text import normal_endpoint
 from logbeam.functions.text import status_category
 from logbeam.functions.timestamps import ntz_to_epoch
 from logbeam.operators.classify import CLASSIFIED_LINES_CTE, valid_events
@@ -168,54 +166,6 @@ def error_spike_windows(
     )
 
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-
-
-def _utf8_len(lead: int) -> int:
-    if lead < 0x80:
-        return 1
-    if 0xC2 <= lead <= 0xDF:
-        return 2
-    if 0xE0 <= lead <= 0xEF:
-        return 3
-    if 0xF0 <= lead <= 0xF4:
-        return 4
-    return 0
-
-
-def _decode_escapes(run: str) -> str:
-    data = bytes.fromhex(run.replace("%", ""))
-    out = []
-    i = 0
-    while i < len(data):
-        size = _utf8_len(data[i])
-        if size:
-            try:
-                out.append(data[i : i + size].decode("utf-8"))
-                i += size
-                continue
-            except UnicodeDecodeError:
-                pass
-        out.append(run[3 * i : 3 * i + 3])
-        i += 1
-    return "".join(out)
-
-
-def normal_endpoint_text(endpoint: str | None) -> str | None:
-    """Percent-escapes decoded as UTF-8 (invalid ones kept), lower-cased, one trailing ``/`` dropped."""
-    if endpoint is None:
-        return None
-    text = _ESCAPES.sub(lambda m: _decode_escapes(m.group(0)), endpoint).lower()
-    if text.endswith("/") and text != "/":
-        text = text[:-1]
-    return text
-
-
-@F.pandas_udf("string")
-def normal_endpoint(endpoints: pd.Series) -> pd.Series:
-    return endpoints.map(normal_endpoint_text)
-
-
 def endpoint_spelling_variants(classified: DataFrame) -> DataFrame:
     """Normal forms of endpoints that have two or more raw spellings, with their traffic.
 

@@ -32,8 +32,9 @@ from logbeam.operators.classify import CLASSIFIED_LINES_CTE, valid_events
 METRIC_KEYS = ("log_date", "window_start", "endpoint", "status_category")
 
 
-def is_error(status_code: Column = F.col("status_code")) -> Column:
-    return status_code >= 400
+def is_error(status_code: Column | None = None) -> Column:
+    """Status 400 and above (client and server errors) count as failed requests."""
+    return (F.col("status_code") if status_code is None else status_code) >= 400
 
 
 def _hourly_partials(events: DataFrame, keys) -> DataFrame:
