@@ -31,7 +31,7 @@ from logbeam.plans import reports as R
 from logbeam.session import checkpoint_dir, fresh_work_dir, use_utc
 from logbeam.sinks import conformance as CF
 from logbeam.sinks.store import LogStore
-from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates, require_dates
+from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates, require_dates, spread_lines
 from logbeam.sources.tables import LogTables
 from logbeam.streaming import jobs as ST
 
@@ -42,7 +42,7 @@ def _tables(spark: SparkSession, root: str) -> LogTables:
 
 
 def _all_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lines_for_dates(_tables(spark, root).access_lines(), "all")
+    return spread_lines(lines_for_dates(_tables(spark, root).access_lines(), "all"))
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:

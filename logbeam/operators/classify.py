@@ -65,7 +65,9 @@ def _match_columns(df: DataFrame, fmt: LogFormat, prefix: str, skip: Column | No
     """Adds ``{prefix}matched`` and the seven captured texts for one format.
 
     Rows where ``skip`` holds (an earlier format already fits) do not run
-    this format's regex at all.
+    this format's regex at all.  Each step is its own small projection that
+    refers to the previous step's columns, which keeps the generated code
+    small enough to be compiled.
     """
     stripped = F.col("_stripped")
     packed = F.col(f"{prefix}_packed")
@@ -78,14 +80,17 @@ def _match_columns(df: DataFrame, fmt: LogFormat, prefix: str, skip: Column | No
         .otherwise(F.startswith(packed, F.lit(_MARK)))
     )
     parts = F.split(F.substr(packed, F.lit(2)), _SEP, -1)
+    df = df.withColumns({f"{prefix}matched": matched, f"{prefix}_parts": parts})
+    matched = F.col(f"{prefix}matched")
+    parts = F.col(f"{prefix}_parts")
     clean_split = (F.size(parts) == len(FIELDS)) & ~starts_with_mark
-    cols = {f"{prefix}matched": matched}
+    df = df.withColumn(f"{prefix}_clean", matched & clean_split)
+    clean = F.col(f"{prefix}_clean")
+    cols = {}
     for i, (field, out) in enumerate(zip(FIELDS, FIELD_COLUMNS)):
         extracted = F.regexp_extract(stripped, fmt.anchored, fmt.groups[field])
-        cols[f"{prefix}{out}"] = F.when(
-            matched, F.when(clean_split, F.get(parts, i)).otherwise(extracted)
-        )
-    return df.withColumns(cols).drop(f"{prefix}_packed")
+        cols[f"{prefix}{out}"] = F.when(clean, F.get(parts, i)).when(matched, extracted)
+    return df.withColumns(cols).drop(f"{prefix}_packed", f"{prefix}_parts", f"{prefix}_clean")
 
 
 def _reason(matched: Column, f: dict, typed: dict, value: Column) -> Column:

@@ -9,8 +9,14 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Event times are shown and compared in UTC."""
+    """Event times are shown and compared in UTC.
+
+    Also lets the hash-based aggregation that holds exact percentile buffers
+    keep more groups per task before it switches to sorting; the buffers
+    are small (one counter per distinct latency) and spill as usual.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
