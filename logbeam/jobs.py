@@ -378,6 +378,11 @@ def approx_heavy_hitter_ips(spark: SparkSession, root: str) -> DataFrame:
     return SK.approx_heavy_hitter_ips(_classified(spark, root))
 
 
+def hourly_latency_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """One mergeable latency sketch per hour window and endpoint, for storing beside the metrics."""
+    return SK.hourly_latency_sketches(_classified(spark, root))
+
+
 def sketch_daily_p95_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Daily P95 per endpoint merged from hourly latency sketches."""
     return SK.sketch_daily_p95_rollup(SK.hourly_latency_sketches(_classified(spark, root)))
