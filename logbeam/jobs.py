@@ -391,8 +391,14 @@ def sketch_daily_p95_rollup(spark: SparkSession, root: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, root: str) -> DataFrame:
+    """The line table as a stream, spread over all cores.
+
+    The table is one file, which one task would read and parse alone; a
+    round-robin repartition lets every core classify lines.
+    """
     use_utc(spark)
-    return ST.stream_lines_from_table(spark, LogTables(spark, root).path("access_lines"))
+    lines = ST.stream_lines_from_table(spark, LogTables(spark, root).path("access_lines"))
+    return lines.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _finish(query) -> None:
@@ -406,7 +412,7 @@ def streaming_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "logbeam-stream")
     query, table = ST.streaming_hourly_metrics(spark, _stream_source(spark, root), f"{work}/metrics", f"{work}/ckpt")
     _finish(query)
-    return table.read().drop("window_date")
+    return table.read().drop("window_date", "error_count")
 
 
 def streaming_dead_letters(spark: SparkSession, root: str) -> DataFrame:
