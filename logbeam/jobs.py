@@ -135,6 +135,16 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.run_summary(_classified(spark, root))
 
 
+def rejection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, lines in, valid, rejected and the rejection percentage."""
+    return Q.rejection_rate(_classified(spark, root))
+
+
+def coverage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, distinct endpoints and hour windows with valid requests."""
+    return Q.coverage_counts(_classified(spark, root))
+
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per date, whether a load may proceed."""
     return Q.quality_gate(_classified(spark, root))
