@@ -27,13 +27,13 @@ def with_event_hour(lines: DataFrame) -> DataFrame:
 def write_hourly_partitions(lines: DataFrame, out_path: str) -> None:
     """Writes lines partitioned by ``log_date`` and event ``hour`` (rejected lines: unknown hour).
 
-    Rows are sorted within each task by the partition columns, so a task
-    writes one partition folder at a time instead of keeping one file open
-    per hour.
+    The rows are rebalanced on the partition columns: adaptive execution
+    gathers each folder's rows into few tasks and splits only oversized ones
+    (a busy hour), so folders get a few large files instead of one small
+    file from every task.
     """
-    df = with_event_hour(lines)
-    (df.sortWithinPartitions("log_date", "hour")
-     .write.mode("overwrite").partitionBy("log_date", "hour").parquet(out_path))
+    df = with_event_hour(lines).hint("rebalance", "log_date", "hour")
+    df.write.mode("overwrite").partitionBy("log_date", "hour").parquet(out_path)
 
 
 def archive_raw_lines(lines_with_date: DataFrame, archive_path: str, as_of) -> None:
