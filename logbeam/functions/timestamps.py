@@ -20,9 +20,20 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+# Shape of a log time: one- or two-digit day and time fields, a four-digit
+# year, then one space and Z or a numeric offset with or without a colon.
+TIME_SHAPE = r"^\d{1,2}/[A-Za-z]{3}/\d{4}:\d{1,2}:\d{1,2}:\d{1,2} (Z|[+-]\d{2}:?\d{2})$"
+
+
 def parse_log_time(text: Column) -> Column:
-    """The instant written in a log time text, or null when it is not a real time."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(layout)) for layout in TIME_LAYOUTS])
+    """The instant written in a log time text, or null when it is not a real time.
+
+    The shape check keeps the parser from accepting wider fields (a
+    three-digit day) or a lower-case zone letter; the parser then rejects
+    impossible dates and times and offsets beyond 18 hours.
+    """
+    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(layout)) for layout in TIME_LAYOUTS])
+    return F.when(text.rlike(TIME_SHAPE), parsed)
 
 
 def offset_seconds(text: Column) -> Column:

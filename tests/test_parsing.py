@@ -54,6 +54,11 @@ CASES = [
     ("offset beyond 18 hours", line(time="15/Jan/2024:09:05:01 +1900"),
      "invalid_field:unparseable_timestamp=15/Jan/2024:09:05:01 +1900"),
     ("separator characters inside a field", line(target="/a\u001fb\u001ec"), None),
+    ("three-digit day", line(time="001/Jan/2024:09:05:01 +0000"),
+     "invalid_field:unparseable_timestamp=001/Jan/2024:09:05:01 +0000"),
+    ("lower-case zone letter", line(time="15/Jan/2024:09:05:01 z"),
+     "invalid_field:unparseable_timestamp=15/Jan/2024:09:05:01 z"),
+    ("offset of 18 hours", line(time="15/Jan/2024:09:05:01 +18:00"), None),
 ]
 
 
