@@ -12,11 +12,11 @@ def use_utc(spark: SparkSession) -> None:
     """Event times are shown and compared in UTC.
 
     Also lets the hash-based aggregation that holds exact percentile buffers
-    keep more groups per task before it switches to sorting; the buffers
-    are small (one counter per distinct latency) and spill as usual.
+    keep up to 16384 groups per task (tens of megabytes) before it switches
+    to sort-based aggregation, instead of Spark's default of 128.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
+    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
