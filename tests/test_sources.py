@@ -58,3 +58,15 @@ def test_ingest_keeps_every_row(spark, small_dir):
     t = LogTables(spark, small_dir).access_lines()
     assert jobs.ingest_day_partition(spark, small_dir).count() == t.count()
     assert os.path.exists(small_dir)
+
+
+def test_daily_load_from_text_files(spark, text_root, tmp_path):
+    from logbeam.plans.daily import load_dates
+    from logbeam.sinks.store import LogStore
+
+    store = LogStore(spark, str(tmp_path / "store"))
+    lines = read_raw_text(spark, text_root, ["2025-09-01"])
+    summary = load_dates(spark, lines, store, ["2025-09-01"]).collect()[0]
+    assert (summary["lines_ingested"], summary["lines_parsed"], summary["lines_rejected"]) == (4, 2, 2)
+    assert summary["dead_letters_inserted"] == 2
+    assert store.metrics().count() == 1 and store.top_ips().count() == 1
