@@ -33,7 +33,7 @@ def write_hourly_partitions(lines: DataFrame, out_path: str) -> None:
     file from every task.
     """
     df = with_event_hour(lines).hint("rebalance", "log_date", "hour")
-    df.write.mode("overwrite").partitionBy("log_date", "hour").parquet(out_path)
+    df.write.mode("errorifexists").partitionBy("log_date", "hour").parquet(out_path)
 
 
 def archive_raw_lines(lines_with_date: DataFrame, archive_path: str, as_of) -> None:
@@ -87,11 +87,11 @@ def rolled_up_metrics(metrics: DataFrame, as_of) -> DataFrame:
 
 def apply_retention(lines_with_date: DataFrame, dead_letters: DataFrame, metrics: DataFrame,
                     out_root: str, as_of) -> None:
-    """Writes the archive and the retained tables under ``out_root``."""
+    """Writes the archive and the retained tables under ``out_root`` (new folders; existing ones fail)."""
     archive_raw_lines(lines_with_date, f"{out_root}/raw_archive", as_of)
-    kept_dead_letters(dead_letters, as_of).write.mode("overwrite").partitionBy("log_date").parquet(
+    kept_dead_letters(dead_letters, as_of).write.mode("errorifexists").partitionBy("log_date").parquet(
         f"{out_root}/dead_letters"
     )
     (rolled_up_metrics(metrics, as_of).withColumn("window_date", F.to_date("window_start"))
-     .write.mode("overwrite").partitionBy("window_date").parquet(f"{out_root}/metrics"))
+     .write.mode("errorifexists").partitionBy("window_date").parquet(f"{out_root}/metrics"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+# Log lines here are made up for the tests; many are malformed on purpose.
 BASE = '10.0.0.1 - - [15/Jan/2024:09:05:01 +0000] "GET /a HTTP/1.1" 200 10 0.100'
 
 

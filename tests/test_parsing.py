@@ -17,6 +17,7 @@ LOOSE = LogFormat(
     groups={f: i + 1 for i, f in enumerate(FIELDS)},
 )
 
+# Log lines here are made up for the tests; many are malformed on purpose.
 CASES = [
     ("plain", BASE, None),
     ("query string cut at first ?", line(target="/a?x=1?y"), None),
