@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logbeam.operators.metrics import HOURLY_METRICS_SQL
+
 
 def hourly_requests(stored_metrics: DataFrame, recomputed_metrics: DataFrame) -> DataFrame:
     """Requests per endpoint, UTC date and hour; recomputed rows replace stored rows of the same key."""
@@ -53,3 +55,30 @@ def forecast_next_day(counts: DataFrame, target: dt.date, days: int = 7, weeks:
         "weekday_mean",
     )
 
+
+
+# Reference statement in DuckDB SQL: the forecast for the day after the latest
+# log date, from stored metric rows overlaid with recomputed hourly metrics.
+TRAFFIC_FORECAST_SQL = "WITH hm AS (" + HOURLY_METRICS_SQL + """),
+fresh AS (
+    SELECT window_start, endpoint, status_category, sum(request_count) AS request_count FROM hm GROUP BY ALL
+), stored AS (
+    SELECT window_start, endpoint, status_category, request_count FROM metric_history m
+    WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.window_start = m.window_start AND f.endpoint = m.endpoint
+                      AND f.status_category = m.status_category)
+), all_rows AS (SELECT * FROM stored UNION ALL SELECT * FROM fresh),
+counts AS (
+    SELECT endpoint, CAST(window_start AS DATE) AS day, hour(window_start) AS hour, sum(request_count) AS requests
+    FROM all_rows GROUP BY ALL
+), target AS (SELECT max(make_date(year, month, day)) + 1 AS d FROM access_lines),
+hist AS (
+    SELECT c.*, target.d - c.day AS age, target.d AS target_day FROM counts c, target
+    WHERE target.d - c.day BETWEEN 1 AND 28
+)
+SELECT any_value(target_day) AS forecast_date, CAST(hour AS INTEGER) AS hour, endpoint,
+    0.5 * (sum(CASE WHEN age <= 7 THEN requests ELSE 0 END) / 7)
+        + 0.5 * (sum(CASE WHEN age % 7 = 0 THEN requests ELSE 0 END) / 4) AS forecast_requests,
+    sum(CASE WHEN age <= 7 THEN requests ELSE 0 END) / 7 AS recent_mean,
+    sum(CASE WHEN age % 7 = 0 THEN requests ELSE 0 END) / 4 AS weekday_mean
+FROM hist GROUP BY hour, endpoint
+"""

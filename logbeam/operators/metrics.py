@@ -277,3 +277,9 @@ SELECT window_date, endpoint, status_category, request_count,
 FROM g
 WINDOW w AS (PARTITION BY window_date, endpoint)
 """
+
+# The default declared metric set equals the hourly metrics without bytes.
+DECLARED_AGGREGATIONS_SQL = "WITH hm AS (" + HOURLY_METRICS_SQL + """)
+SELECT log_date, window_start, endpoint, status_category, request_count, error_rate, avg_response_ms, p95_response_ms
+FROM hm
+"""
