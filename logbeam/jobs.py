@@ -293,7 +293,8 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Differences between stored metrics and metrics recomputed from the raw lines."""
     t = _tables(spark, root)
-    return R.metrics_reconciliation(t.metric_history(), M.hourly_metrics(_classified(spark, root)))
+    line_dates = lines_for_dates(t.access_lines(), "all").select("log_date").distinct()
+    return R.metrics_reconciliation(t.metric_history(), M.hourly_metrics(_classified(spark, root)), line_dates)
 
 
 def late_overwrite_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -84,15 +84,16 @@ def table_row_counts(tables: dict) -> DataFrame:
     return out
 
 
-def metrics_reconciliation(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+def metrics_reconciliation(stored: DataFrame, recomputed: DataFrame, line_dates: DataFrame) -> DataFrame:
     """Every difference between stored and recomputed metrics for dates present in both.
 
-    Recomputed values are compared as decimals with two places, the stored
+    ``line_dates`` holds the ``log_date`` values of the raw lines; dates are
+    compared when they appear there and in the stored table.  Recomputed
+    values are compared as decimals with two places, the stored
     representation.
     """
     stored_dates = stored.select("log_date").distinct()
-    recomputed_dates = recomputed.select("log_date").distinct()
-    both = stored_dates.join(recomputed_dates, "log_date", "inner")
+    both = stored_dates.join(line_dates.select("log_date").distinct(), "log_date", "inner")
     s = stored.join(both, "log_date", "left_semi").select(
         *METRIC_KEYS,
         F.col("request_count").alias("s_n"),
@@ -247,7 +248,8 @@ FROM hm GROUP BY ALL HAVING count(DISTINCT log_date) >= 2
 """
 
 METRICS_RECONCILIATION_SQL = "WITH hm AS (" + HOURLY_METRICS_SQL + """), d AS (
-    SELECT DISTINCT log_date FROM metric_history WHERE log_date IN (SELECT log_date FROM hm)
+    SELECT DISTINCT log_date FROM metric_history
+    WHERE log_date IN (SELECT printf('%04d-%02d-%02d', year, month, day) FROM access_lines)
 ), s AS (SELECT * FROM metric_history WHERE log_date IN (SELECT log_date FROM d)),
 r AS (SELECT * FROM hm WHERE log_date IN (SELECT log_date FROM d))
 SELECT coalesce(s.log_date, r.log_date) AS log_date, coalesce(s.window_start, r.window_start) AS window_start,
