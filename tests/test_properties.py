@@ -40,3 +40,26 @@ def test_counts_add_up(spark, values):
     rates = metrics.groupBy("window_start", "endpoint").agg(F.count_distinct("error_rate").alias("n"))
     assert rates.filter("n > 1").count() == 0
     classified.unpersist()
+
+
+def _half_even(num: int, den: int) -> int:
+    from fractions import Fraction
+
+    q = Fraction(num, den)
+    floor = q.numerator // q.denominator
+    rest = q - floor
+    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and floor % 2 == 1):
+        return floor + 1
+    return floor
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**6)), min_size=1, max_size=200))
+def test_half_even_division_is_exact(spark, pairs):
+    from logbeam.functions.numeric import round_half_even_div
+
+    ties = [(2 * k + 1, 2) for k in range(-3, 4)] + [(5 * d, 10) for d in range(-3, 4)]
+    rows = pairs + ties
+    df = spark.createDataFrame(rows, "num bigint, den bigint")
+    got = [r[0] for r in df.select(round_half_even_div(F.col("num"), F.col("den"))).collect()]
+    assert got == [_half_even(n, d) for n, d in rows]
