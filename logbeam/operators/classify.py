@@ -45,16 +45,6 @@ _SEP = "\u001f"  # unit separator: joins the captured fields
 # Output names of the captured texts, in FIELDS order.
 FIELD_COLUMNS = ("ip", "time_text", "method", "target", "status_text", "bytes_text", "seconds_text")
 
-# Columns classify_lines adds to its input.
-CLASSIFIED_COLUMNS = FIELD_COLUMNS + (
-    "reason",
-    "ts",
-    "offset_sec",
-    "status_code",
-    "bytes_sent",
-    "latency_c",
-)
-
 
 def _packed_fields(stripped: Column, fmt: LogFormat) -> Column:
     replacement = _MARK + _SEP.join(f"${fmt.groups[f]}" for f in FIELDS)
@@ -164,14 +154,11 @@ def classify_lines_multi(
         raise ValueError("at least one log format is needed")
     value = F.col(value_col)
     df = lines.withColumn("_stripped", strip_line(value))
-    earlier = None
+    matched = None
     for i, fmt in enumerate(formats):
-        df = _match_columns(df, fmt, f"_m{i}", earlier)
+        df = _match_columns(df, fmt, f"_m{i}", matched)
         hit = F.col(f"_m{i}matched")
-        earlier = hit if earlier is None else (earlier | hit)
-    matched = F.lit(False)
-    for i in range(len(formats)):
-        matched = matched | F.col(f"_m{i}matched")
+        matched = hit if matched is None else (matched | hit)
 
     def pick(out: str) -> Column:
         expr = None
@@ -201,7 +188,7 @@ def classify_lines_multi(
         outputs.append(F.when(valid, typed[k]).alias(k))
     if with_format:
         outputs.append(F.col("_format").alias("format"))
-    keep = [c for c in lines.columns]
+    keep = list(lines.columns)
     # The one-element inline is an optimizer barrier: predicates on its output
     # stay above it, so the regex runs once per line.
     return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
@@ -237,20 +224,6 @@ def valid_events(classified: DataFrame, width_hours: int = 1) -> DataFrame:
     return event_columns(classified.filter(F.col("reason").isNull()), width_hours)
 
 
-EVENT_COLUMNS = (
-    "ip",
-    "timestamp",
-    "method",
-    "endpoint",
-    "status_code",
-    "status_category",
-    "bytes_sent",
-    "response_time_ms",
-    "window_start",
-    "log_date",
-)
-
-
 def parsed_events(classified: DataFrame) -> DataFrame:
     """Typed request events, one per valid line, in the published column order."""
     return valid_events(classified).select(
