@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators over classified log lines and events."""

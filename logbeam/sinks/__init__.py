@@ -1,0 +1 @@
+"""Writers: the stored Parquet tables and their load rules, conformance checks, JDBC publishing."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the metrics, dead letters and alerts."""
