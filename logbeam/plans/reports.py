@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logbeam import schemas
 from logbeam.operators.metrics import HOURLY_METRICS_SQL, METRIC_KEYS
+from logbeam.session import checkpoint_dir
 
 METRIC_COLUMNS = [f.name for f in schemas.HOURLY_METRICS_TABLE.fields]
 
@@ -67,11 +68,38 @@ def busiest_ips(top_ips: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Adds a 1-based rank over the whole frame without gathering it into one task.
+
+    The rows are range-partitioned on the sort order (a distributed sort),
+    numbered within each range, and shifted by the row counts of the ranges
+    before it; only one count per range reaches the driver.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    # Checkpointed so the range sizes and the numbering read the same rows.
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = sorted((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets.append((part, total))
+        total += n
+    # One row per range: a broadcast of known, small size.
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset bigint")
+    within = Window.partitionBy("_part").orderBy(*order)
+    out = ranged.withColumn("_local", F.row_number().over(within)).join(F.broadcast(offset_df), "_part")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+
+
 def stored_rejection_breakdown(dead_letters: DataFrame) -> DataFrame:
-    """Stored dead letters per full reason over all dates, most frequent first."""
+    """Stored dead letters per full reason over all dates, most frequent first.
+
+    Reasons carry the offending text, so their number is not bounded; the
+    rank is computed with a distributed sort rather than one global window.
+    """
     g = dead_letters.groupBy("rejection_reason").agg(F.count(F.lit(1)).alias("stored_count"))
-    w = Window.orderBy(F.desc("stored_count"), F.asc("rejection_reason"))
-    return g.withColumn("rank", F.row_number().over(w).cast("int"))
+    return global_rank(g, [F.desc("stored_count"), F.asc("rejection_reason")])
 
 
 def table_row_counts(tables: dict) -> DataFrame:
