@@ -76,3 +76,14 @@ def test_jdbc_statements():
     assert "NOT EXISTS" in insert and "t.raw_line = s.raw_line AND t.log_date = s.log_date" in insert
     delete, add = jdbc.replace_top_ips_sql("top_ips", "stage")
     assert delete.startswith("DELETE FROM top_ips WHERE log_date IN") and add.startswith("INSERT INTO top_ips")
+
+
+def test_one_regex_pass_per_line_even_under_filters(spark, small_dir):
+    events = jobs.parsed_events(spark, small_dir).filter(F.col("status_code") >= 500)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+
+
+def test_top_ips_limits_each_date_before_the_shuffle(spark, small_dir):
+    plan = jobs.top_ips(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
