@@ -87,3 +87,16 @@ def test_one_regex_pass_per_line_even_under_filters(spark, small_dir):
 def test_top_ips_limits_each_date_before_the_shuffle(spark, small_dir):
     plan = jobs.top_ips(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_global_rank_matches_a_sorted_list(spark):
+    import random
+
+    from logbeam.plans.reports import global_rank
+
+    rnd = random.Random(3)
+    rows = [(f"r{i:04d}", rnd.randint(1, 20)) for i in range(500)]
+    df = spark.createDataFrame(rows, "reason string, n bigint").repartition(7)
+    ranked = {r["reason"]: r["rank"] for r in global_rank(df, [F.desc("n"), F.asc("reason")]).collect()}
+    expected = {reason: i + 1 for i, (reason, _) in enumerate(sorted(rows, key=lambda x: (-x[1], x[0])))}
+    assert ranked == expected
