@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm import benchmark_index, near_duplicates, packing, repeated_passages, sharding, url_filter
+from logbeam.llm import benchmark_index, language_id, near_duplicates, packing, repeated_passages, sharding, toxicity, url_filter
+from logbeam.llm.decision_list import keep_expression, learn_decision_list
+from logbeam.llm.rule_ensemble import RuleEnsemble, learn_rule_ensemble
+from logbeam.llm.samples import fold, labelled_sample
+from logbeam.llm.text_statistics import count_text, ratios, text_counts, training_rows
 from logbeam.session import fresh_work_dir
 
 # Rules as domain and start of path.
@@ -21,6 +25,10 @@ URL_RULES = {
 # Sites whose pages no corpus should hold, under any top-level domain of the crawl.
 UNWANTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
+# Labelled documents that a classifier is fitted on, at most.
+TRAINING_DOCUMENTS = 8_000
+TOXIC_TRAINING_DOCUMENTS = 5_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -55,8 +63,12 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document; the smallest id of a group is kept."""
-    documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    groups = near_duplicates.group_near_duplicates(documents, fresh_work_dir(spark, "near-duplicates"))
+    return _grouped(_table(spark, folder, "documents"))
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    groups = near_duplicates.group_near_duplicates(texts, fresh_work_dir(documents.sparkSession, "near-duplicates"))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
 
 
@@ -67,9 +79,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and in which items."""
-    documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    return _contamination(_table(spark, folder, "documents"), folder)
+
+
+def _contamination(documents: DataFrame, folder: str) -> DataFrame:
+    spark = documents.sparkSession
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
     items = _table(spark, folder, "benchmark").select(F.col("item_id").alias("item"), "text")
-    report = benchmark_index.contamination_report(documents, items, fresh_work_dir(spark, "benchmark"))
+    report = benchmark_index.contamination_report(texts, items, fresh_work_dir(spark, "benchmark"))
     return report.select(
         F.col("id").alias("doc_id"),
         "n_words",
@@ -82,10 +99,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The piece of a training sequence that each run of a document's token ids fills."""
-    return _packed(_table(spark, folder, "documents"), tokenizer_folder or os.environ["TOKENIZER_DIR"])
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_folder)
 
 
-def _packed(documents: DataFrame, tokenizer_folder: str) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Pieces of packed sequences; the tokenizer's folder defaults to the environment's ``TOKENIZER_DIR``."""
+    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     pieces = packing.pack(texts, fresh_work_dir(documents.sparkSession, "packing"), tokenizer_folder)
     return pieces.select(
@@ -97,3 +116,84 @@ def _packed(documents: DataFrame, tokenizer_folder: str) -> DataFrame:
         F.col("sequence").alias("sequence_id"),
         "offset",
     )
+
+
+def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    return _table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+
+
+def quality_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts of every document, and whether fixed limits and the learned decision list keep it."""
+    documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    sample = labelled_sample(documents, _labels(spark, folder, "quality"), TRAINING_DOCUMENTS)
+    rules = learn_decision_list(*training_rows(count_text(sample, "label")))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    counted = count_text(documents, "id").withColumn("base_failed", failed)
+    return counted.select(
+        F.col("id").alias("doc_id"),
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        (~F.col("base_failed") & keep_expression(rules, ratios())).alias("kept"),
+    )
+
+
+def _quality_model(documents: DataFrame, folder: str) -> RuleEnsemble:
+    """Learned from the labels in ``folder``, without the held-out third of them."""
+    labels = _labels(documents.sparkSession, folder, "quality").where(fold(F.col("id"), 3) != 1)
+    sample = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), labels, TRAINING_DOCUMENTS)
+    return learn_rule_ensemble(*training_rows(count_text(sample, "label")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned without the held-out third of the labels."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    score = _quality_model(documents, folder).score(ratios())
+    scored = count_text(documents, "doc_id").select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned without a held-out quarter of the documents."""
+    documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", "lang")
+    held_out = fold(F.col("id"), 4) == 2
+    dictionaries = language_id.learn_dictionaries(documents.where(~held_out))
+    found = language_id.identify(documents, dictionaries)
+    return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learned without the held-out quarter of the labels."""
+    documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    held_out = fold(F.col("id"), 4) == 2
+    labels = _labels(spark, folder, "toxic").where(~held_out)
+    sample = labelled_sample(documents.where("text is not null"), labels, TOXIC_TRAINING_DOCUMENTS).select("text", "label").collect()
+    model = toxicity.learn_toxicity([r["text"] for r in sample], [r["label"] for r in sample])
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def keep_good_quality(documents: DataFrame, folder: str) -> DataFrame:
+    """The documents that the quality classifier accepts, in their own columns."""
+    score = _quality_model(documents, folder).score(ratios())
+    scored = documents.withColumn("_counts", text_counts("text")).select(*documents.columns, "_counts.*")
+    return scored.where(score >= 0.5).select(*documents.columns)
+
+
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, and those without an id."""
+    return documents.join(_grouped(documents).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+
+
+def drop_repeated_passages(documents: DataFrame) -> DataFrame:
+    """The documents without passages that an earlier one has; a text that loses everything goes.
+
+    ``n_chars``, where there is such a column, counts the text that is left.
+    """
+    cleaned = repeated_passages.remove_repeated_passages(documents, fresh_work_dir(documents.sparkSession, "passages"))
+    if "n_chars" in documents.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("removed_spans") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return cleaned.where("removed_spans = 0 or trim(text) != ''").select(*documents.columns)
+
+
+def drop_contaminated(documents: DataFrame, folder: str) -> DataFrame:
+    """The documents that hold no window of a benchmark item."""
+    return documents.join(_contamination(documents, folder).where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)

@@ -56,22 +56,31 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+class SpanHasher:
+    """64-bit hashes of spans ``codes[start:end]``; equal spans hash alike wherever they lie."""
+
+    def __init__(self, codes: np.ndarray):
+        power, self._inverse = _power_tables(len(codes) + 1)
+        self._total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * power[: len(codes)], out=self._total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._total[ends] - self._total[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64) * _GOLDEN)
+
+
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span ``codes[start:end]``; equal spans hash alike wherever they lie."""
-    power, inverse = _power_tables(len(codes) + 1)
-    total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * power[: len(codes)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * _GOLDEN)
+    return SpanHasher(codes)(starts, ends)
 
 
 @dataclass(frozen=True)
 class Words:
-    """Words in text order; those of text ``d`` are ``first[d]:first[d + 1]``."""
+    """Words in text order; those of text ``d`` are ``first[d]:first[d + 1]``. ``hasher`` hashes parts of words."""
 
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    hasher: SpanHasher
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -126,7 +135,8 @@ class Block:
         starts_here[cut] = inside[cut]
         ends_here[cut] = before[cut]
         starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here)
-        return Words(starts, ends, np.searchsorted(starts, self.bounds), span_hashes(self.codes(lower), starts, ends))
+        hasher = SpanHasher(self.codes(lower))
+        return Words(starts, ends, np.searchsorted(starts, self.bounds), hasher(starts, ends), hasher)
 
     def count(self, kind: np.ndarray) -> np.ndarray:
         """How many bytes of the class ``kind`` each text has."""
