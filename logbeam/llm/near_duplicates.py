@@ -9,7 +9,8 @@ their full shingle sets.
 
 Equal texts are one class from the start, so copies never pair up. In a bucket
 each class first meets only the smallest one; once those links have formed
-components, further pairs are looked at only across components.
+components, further pairs are looked at only across components, and leave the
+join only if their signatures make them plausible.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeam.llm.components import connected_components
-from logbeam.llm.wordarrays import Words, blocks, mix
+from logbeam.llm.wordarrays import Words, blocks, mix, span_hashes
 
 _LONG = pa.int64()
 
@@ -34,21 +35,18 @@ class MinHash:
     """Shingle length, similarity threshold in percent, and the shape of the signatures.
 
     With 28 bands of 4 minima a pair at similarity 0.75 misses every bucket
-    with a probability of 2 in 100,000. ``low_bits`` bits of each minimum are
-    kept, and pairs estimated more than ``slack`` below the threshold (over
-    five standard deviations) are not confirmed.
+    with a probability of 2 in 100,000. All ``minima`` leave their ``low_bits``
+    in the signature, and pairs estimated more than ``slack`` below the
+    threshold (over four standard deviations) are not confirmed.
     """
 
     shingle_words: int = 5
     percent: int = 75
     bands: int = 28
     band_minima: int = 4
+    minima: int = 512
     low_bits: int = 2
-    slack: float = 0.25
-
-    @property
-    def minima(self) -> int:
-        return self.bands * self.band_minima
+    slack: float = 0.095
 
     @property
     def packed_words(self) -> int:
@@ -70,16 +68,15 @@ def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(hashes: np.ndarray, first: np.ndarray, shape: MinHash) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of each non-empty set."""
     full = np.flatnonzero(np.diff(first))
-    minima = np.empty((shape.minima, len(full)), np.uint32)
-    low = (hashes >> np.uint64(32)).astype(np.uint32)
-    high = hashes.astype(np.uint32)
-    seeds = mix(np.arange(1, 2 * shape.minima + 1, dtype=np.uint64)).astype(np.uint32)
-    for k in range(shape.minima):
-        # Multiply-add hashing of both halves, read from the well-mixed upper bits.
-        value = low * (seeds[2 * k] | np.uint32(1)) + high * (seeds[2 * k + 1] | np.uint32(1))
-        value ^= value >> np.uint32(15)
-        value *= np.uint32(0x2C1B3C6D)
-        minima[k] = np.minimum.reduceat(value, first[full]) if len(full) else 0
+    begin = first[full]
+    minima = np.zeros((shape.minima, len(full)), np.uint32)
+    low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+    factors = mix(np.arange(1, shape.minima + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    value = np.empty_like(low)
+    for k in range(shape.minima if len(full) else 0):
+        np.multiply(low, factors[k], out=value)
+        np.add(value, high, out=value)
+        np.minimum.reduceat(value, begin, out=minima[k])
     bands = np.zeros((len(full), shape.bands), np.uint64)
     for b in range(shape.bands):
         key = np.full(len(full), b + 1, np.uint64)
@@ -130,8 +127,6 @@ def sign(documents: DataFrame, shape: MinHash) -> DataFrame:
 
 def _whole_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Index and hash of all words of each text that has any."""
-    from logbeam.llm.wordarrays import span_hashes
-
     full = np.flatnonzero(words.counts)
     return full, span_hashes(words.hashes, words.first[full], words.first[full + 1])
 
@@ -179,7 +174,7 @@ def estimated_similarity(a: Column, b: Column, shape: MinHash) -> Column:
 def _confirmed(pairs: DataFrame, texts: DataFrame, folder: str, shape: MinHash) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the threshold."""
     spark = pairs.sparkSession
-    pairs.distinct().write.parquet(f"{folder}/pairs")
+    pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     shingle_sets(texts.join(ids, "id", "left_semi"), shape).write.parquet(f"{folder}/sets")
@@ -206,24 +201,29 @@ def group_near_duplicates(documents: DataFrame, folder: str, shape: MinHash = Mi
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    members = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-    members.select("id", "bits", F.explode("bands").alias("band")).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
-    shared = buckets.groupBy("band").agg(F.min_by(F.struct("id", "bits"), "id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     plausible = shape.percent / 100 - shape.slack
-    stars = buckets.join(shared.select("band", "least"), "band").where("id != least.id")
-    stars = stars.where(estimated_similarity(F.col("bits"), F.col("least.bits"), shape) >= plausible)
-    links = _confirmed(stars.select(F.col("id").alias("a"), F.col("least.id").alias("b")), documents, f"{folder}/stars", shape).checkpoint()
+    members = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+    entries = members.select("id", F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    entries.join(buckets.select("band", "least"), "band").write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+
+    stars = met.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    bits = signed.select("id", "bits")
+    stars = stars.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
+    stars = stars.where(estimated_similarity(F.col("x"), F.col("y"), shape) >= plausible).select("a", "b")
+    links = _confirmed(stars, documents, f"{folder}/stars", shape).checkpoint()
     roots = connected_components(links)
 
     # Pairs that no smallest member stood for: the same bucket, different components.
-    placed = buckets.join(shared.select("band"), "band").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("least")).where("low < high")
-    placed = placed.join(mixed.select("band", "least"), "band").where("id != least")
+    placed = met.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = placed.where("id != least").join(mixed.select("band"), "band", "left_semi").join(signed.select("id", "bands", "bits"), "id")
     x, y = placed.alias("x"), placed.alias("y")
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
     likely = estimated_similarity(F.col("x.bits"), F.col("y.bits"), shape) >= plausible
-    across = x.join(y, apart & likely).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    once = F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
+    across = x.join(y, apart & likely & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = _confirmed(across, documents, f"{folder}/across", shape)
     roots = connected_components(links.union(more)).withColumnRenamed("node", "class")
 
