@@ -157,18 +157,28 @@ def shingle_sets(documents: DataFrame, shape: MinHash) -> DataFrame:
     return documents.select("id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
-def estimated_similarity(a: Column, b: Column, shape: MinHash) -> Column:
-    """Similarity from two packed signatures, corrected for low bits that agree by chance."""
+def _packed(side: str, shape: MinHash) -> list[Column]:
+    """The signature as plain columns, which a join compares much faster than an array."""
+    return [F.get("bits", F.lit(i)).alias(f"{side}{i}") for i in range(shape.packed_words)]
+
+
+def _plausible(shape: MinHash) -> Column:
+    """Whether sizes and signatures of the sides ``x`` and ``y`` allow the threshold.
+
+    Low bits also agree by chance, which lowers the number that may differ. Sets
+    whose sizes differ too much cannot reach the threshold at all.
+    """
     mask = sum(1 << i for i in range(0, 64, shape.low_bits))
     mask -= (mask >> 63) << 64
     unequal = []
     for i in range(shape.packed_words):
-        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+        x = F.col(f"x{i}").bitwiseXOR(F.col(f"y{i}"))
         folded = reduce(Column.bitwiseOR, (F.shiftrightunsigned(x, k) for k in range(shape.low_bits)))
         unequal.append(F.bit_count(folded.bitwiseAND(F.lit(mask).cast("long"))))
-    agree = 1 - reduce(Column.__add__, unequal) / shape.minima
-    chance = 0.5**shape.low_bits
-    return (agree - chance) / (1 - chance)
+    similarity = shape.percent / 100 - shape.slack
+    most = int(shape.minima * (1 - similarity) * (1 - 0.5**shape.low_bits))
+    sizes = (100 * F.col("nx") >= shape.percent * F.col("ny")) & (100 * F.col("ny") >= shape.percent * F.col("nx"))
+    return sizes & (reduce(Column.__add__, unequal) <= most)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, folder: str, shape: MinHash) -> DataFrame:
@@ -201,7 +211,6 @@ def group_near_duplicates(documents: DataFrame, folder: str, shape: MinHash = Mi
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    plausible = shape.percent / 100 - shape.slack
     members = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
     entries = members.select("id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
@@ -209,21 +218,20 @@ def group_near_duplicates(documents: DataFrame, folder: str, shape: MinHash = Mi
     met = spark.read.parquet(f"{folder}/met")
 
     stars = met.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    bits = signed.select("id", "bits")
-    stars = stars.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-    stars = stars.where(estimated_similarity(F.col("x"), F.col("y"), shape) >= plausible).select("a", "b")
+    x = signed.select(F.col("id").alias("a"), F.col("n_shingles").alias("nx"), *_packed("x", shape))
+    y = signed.select(F.col("id").alias("b"), F.col("n_shingles").alias("ny"), *_packed("y", shape))
+    stars = stars.join(x, "a").join(y, "b").where(_plausible(shape)).select("a", "b")
     links = _confirmed(stars, documents, f"{folder}/stars", shape).checkpoint()
     roots = connected_components(links)
 
     # Pairs that no smallest member stood for: the same bucket, different components.
     placed = met.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = placed.where("id != least").join(mixed.select("band"), "band", "left_semi").join(signed.select("id", "bands", "bits"), "id")
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-    likely = estimated_similarity(F.col("x.bits"), F.col("y.bits"), shape) >= plausible
-    once = F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
-    across = x.join(y, apart & likely & once).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    placed = placed.where("id != least").join(mixed.select("band"), "band", "left_semi").select("band", "id", "root")
+    x = placed.join(signed, "id").select("band", F.col("id").alias("a"), F.col("root").alias("rx"), F.col("bands").alias("ax"), F.col("n_shingles").alias("nx"), *_packed("x", shape))
+    y = placed.join(signed, "id").select("band", F.col("id").alias("b"), F.col("root").alias("ry"), F.col("bands").alias("ay"), F.col("n_shingles").alias("ny"), *_packed("y", shape))
+    once = x["band"] == F.array_min(F.array_intersect("ax", "ay"))
+    across = x.join(y, (x["band"] == y["band"]) & (F.col("rx") < F.col("ry")) & _plausible(shape) & once).select("a", "b")
     more = _confirmed(across, documents, f"{folder}/across", shape)
     roots = connected_components(links.union(more)).withColumnRenamed("node", "class")
 
