@@ -37,15 +37,17 @@ def mean_hundredths_2dp(total_hundredths: Column, n: Column) -> Column:
     return round_half_even_div(total_hundredths, n) / 100.0
 
 
-def percentile_times_100(values_hundredths: Column, q: float) -> Column:
+def percentile_times_100(values_hundredths: Column, q: float, frequency: Column) -> Column:
     """Exact linear-interpolation percentile of hundredths, times 100, as a long.
 
+    Each value counts ``frequency`` times.
+
     Spark's ``percentile`` interpolates at rank ``q * (n - 1)`` between two
     order statistics.  For integer inputs and a percentage with two decimals
     the exact result is a multiple of 1/100, so rounding the scaled double
     recovers it without float noise.
     """
-    return F.rint(F.percentile(values_hundredths, F.lit(q)) * 100).cast("long")
+    return F.rint(F.percentile(values_hundredths, F.lit(q), frequency) * 100).cast("long")
 
 
 def scaled_to_2dp(times_100: Column) -> Column:

@@ -31,7 +31,7 @@ from logbeam.plans import reports as R
 from logbeam.session import checkpoint_dir, fresh_work_dir, use_utc
 from logbeam.sinks import conformance as CF
 from logbeam.sinks.store import LogStore
-from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates, require_dates, spread_lines
+from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates, require_dates
 from logbeam.sources.tables import LogTables
 from logbeam.streaming import jobs as ST
 
@@ -42,7 +42,7 @@ def _tables(spark: SparkSession, root: str) -> LogTables:
 
 
 def _all_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread_lines(lines_for_dates(_tables(spark, root).access_lines(), "all"))
+    return lines_for_dates(_tables(spark, root).access_lines(), "all")
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
@@ -362,11 +362,12 @@ def daily_log_load(spark: SparkSession, root: str, date=None) -> DataFrame:
 def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Loads a range of dates (default: every date present) as sequential daily runs."""
     t = _tables(spark, root)
-    if first is None or last is None:
-        present = dates_present(lines_for_dates(t.access_lines(), "all"))
-        first = first or present[0]
-        last = last or present[-1]
-    days = date_range(first, last)
+    if first is None and last is None:
+        days = dates_present(lines_for_dates(t.access_lines(), "all"))
+    elif first is None or last is None:
+        raise ValueError("give both ends of the range, or neither")
+    else:
+        days = date_range(first, last)
     store = _seeded_store(spark, root)
     lines = lines_for_dates(t.access_lines(), days)
     return daily.load_dates(spark, lines, store, days)
@@ -402,14 +403,9 @@ def sketch_daily_p95_rollup(spark: SparkSession, root: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, root: str) -> DataFrame:
-    """The line table as a stream, spread over all cores.
-
-    The table is one file, which one task would read and parse alone; a
-    round-robin repartition lets every core classify lines.
-    """
+    """The line table as a stream."""
     use_utc(spark)
-    lines = ST.stream_lines_from_table(spark, LogTables(spark, root).path("access_lines"))
-    return lines.repartition(spark.sparkContext.defaultParallelism)
+    return ST.stream_lines_from_table(spark, LogTables(spark, root).path("access_lines"))
 
 
 def _finish(query) -> None:

@@ -83,8 +83,16 @@ def _match_columns(df: DataFrame, fmt: LogFormat, prefix: str, skip: Column | No
     return df.withColumns(cols).drop(f"{prefix}_packed", f"{prefix}_parts", f"{prefix}_clean")
 
 
+# Response times from this many seconds on (115 days) are all carried as this value,
+# so that no line can overflow a sum.
+LONGEST_SECONDS = 10_000_000
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+
+
 def _reason(matched: Column, f: dict, typed: dict, value: Column) -> Column:
     secs = typed["seconds_dec"]
+    # Numbers with more digits than the decimal type holds are judged by their text.
+    long_number = secs.isNull() & f["seconds_text"].rlike(_NUMBER)
     return (
         F.when(value.isNull(), F.lit("empty_line"))
         .when(~F.is_valid_utf8(value), F.lit("invalid_encoding"))
@@ -98,8 +106,8 @@ def _reason(matched: Column, f: dict, typed: dict, value: Column) -> Column:
             ~typed["status_code"].between(100, 599),
             F.concat(F.lit("invalid_field:status="), f["status_text"]),
         )
-        .when(secs.isNull(), F.lit("invalid_field:response_time_not_float"))
-        .when(secs < 0, F.lit("invalid_field:negative_response_time"))
+        .when(secs.isNull() & ~long_number, F.lit("invalid_field:response_time_not_float"))
+        .when((secs < 0) | (long_number & F.startswith(f["seconds_text"], F.lit("-"))), F.lit("invalid_field:negative_response_time"))
         .when(
             typed["ts"].isNull(),
             F.concat(F.lit("invalid_field:unparseable_timestamp="), f["time_text"]),
@@ -117,7 +125,7 @@ def _typed(f: dict) -> dict:
     return {
         "status_code": f["status_text"].try_cast("int"),
         "seconds_dec": seconds_dec,
-        "latency_c": (ms * 100).cast("long"),
+        "latency_c": F.when(seconds_dec < LONGEST_SECONDS, (ms * 100).cast("long")).otherwise(LONGEST_SECONDS * 100_000),
         "ts": parse_log_time(f["time_text"]),
         "offset_sec": offset_seconds(f["time_text"]),
         "bytes_sent": f["bytes_text"].try_cast("long"),

@@ -22,7 +22,7 @@ from logbeam.functions.text import status_category
 from logbeam.functions.timestamps import ntz_to_epoch
 from logbeam.operators.classify import CLASSIFIED_LINES_CTE, valid_events
 from logbeam.operators.clients import rank_top
-from logbeam.operators.metrics import is_error
+from logbeam.operators.metrics import by_latency, is_error
 
 
 def endpoint_daily_traffic(classified: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def endpoint_daily_traffic(classified: DataFrame) -> DataFrame:
     g = ev.groupBy("log_date", "endpoint").agg(
         F.count(F.lit(1)).alias("request_count"),
         F.count_distinct("ip").alias("distinct_ips"),
-        F.sum("bytes_sent").alias("total_bytes"),
+        F.try_sum("bytes_sent").alias("total_bytes"),
         F.count_if(is_error()).alias("_err"),
         F.sum("latency_c").alias("_lat"),
     )
@@ -89,10 +89,10 @@ def top_endpoints_daily(classified: DataFrame, n: int = 10) -> DataFrame:
 
 def slowest_endpoints(classified: DataFrame, n: int = 10, min_requests: int = 20) -> DataFrame:
     """Each date's ``n`` endpoints with the highest exact P95 among those with enough requests."""
-    ev = valid_events(classified)
-    g = ev.groupBy("log_date", "endpoint").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        percentile_times_100(F.col("latency_c"), 0.95).alias("_p95"),
+    keys = ["log_date", "endpoint"]
+    g = by_latency(valid_events(classified), *keys).groupBy(*keys).agg(
+        F.sum("n").alias("request_count"),
+        percentile_times_100(F.col("latency_c"), 0.95, F.col("n")).alias("_p95"),
     ).filter(F.col("request_count") >= min_requests)
     ranked = rank_top(g, ["log_date"], [F.desc("_p95"), F.asc("endpoint")], n)
     return ranked.select(
@@ -106,25 +106,24 @@ def slowest_endpoints(classified: DataFrame, n: int = 10, min_requests: int = 20
 
 def _daily_endpoint_p95(classified: DataFrame) -> DataFrame:
     ev = valid_events(classified).withColumn("window_date", F.to_date("window_start"))
-    return ev.groupBy("window_date", "endpoint").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        scaled_to_double(percentile_times_100(F.col("latency_c"), 0.95)).alias("p95_response_ms"),
+    keys = ["window_date", "endpoint"]
+    return by_latency(ev, *keys).groupBy(*keys).agg(
+        F.sum("n").alias("request_count"),
+        scaled_to_double(percentile_times_100(F.col("latency_c"), 0.95, F.col("n"))).alias("p95_response_ms"),
     )
 
 
 def latency_regression(classified: DataFrame) -> DataFrame:
     """Day-over-day change of each endpoint's exact daily P95 (UTC window dates).
 
-    Joins the per-day aggregates with themselves shifted by one day; both
-    sides hold one row per endpoint and day.
+    Each endpoint's days are compared in order, so the lines are parsed once;
+    a day whose previous day has no requests is left out.
     """
     d = _daily_endpoint_p95(classified)
-    prev = d.select(
-        F.date_add("window_date", 1).alias("window_date"),
-        "endpoint",
-        F.col("p95_response_ms").alias("previous_p95_ms"),
-    )
-    j = d.join(prev, ["window_date", "endpoint"], "inner")
+    days = Window.partitionBy("endpoint").orderBy("window_date")
+    before = F.lag("window_date").over(days) == F.date_sub("window_date", 1)
+    d = d.withColumn("previous_p95_ms", F.when(before, F.lag("p95_response_ms").over(days)))
+    j = d.where("previous_p95_ms is not null")
     return j.select(
         "window_date",
         "endpoint",
@@ -158,12 +157,16 @@ def error_spike_windows(
         F.count("error_rate").over(w).cast("int").alias("baseline_windows"),
         F.avg("error_rate").over(w).alias("baseline_mean"),
         F.stddev_samp("error_rate").over(w).alias("baseline_std"),
+        F.min("error_rate").over(w).alias("_low"),
+        F.max("error_rate").over(w).alias("_high"),
     )
+    # A baseline of equal rates has no spread; comparing with the rate itself avoids rounding noise in its mean.
+    limit = F.when(F.col("_low") == F.col("_high"), F.col("_high")).otherwise(F.col("baseline_mean") + sigmas * F.col("baseline_std"))
     return g.filter(
         (F.col("request_count") >= min_requests)
         & (F.col("baseline_windows") >= min_baseline)
-        & (F.col("error_rate") > F.col("baseline_mean") + sigmas * F.col("baseline_std"))
-    )
+        & (F.col("error_rate") > limit)
+    ).drop("_low", "_high")
 
 
 def endpoint_spelling_variants(classified: DataFrame) -> DataFrame:

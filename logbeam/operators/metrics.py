@@ -25,7 +25,6 @@ from logbeam.functions.numeric import (
     percent_2dp,
     percentile_times_100,
     scaled_to_2dp,
-    scaled_to_double,
 )
 from logbeam.operators.classify import CLASSIFIED_LINES_CTE, valid_events
 
@@ -37,16 +36,33 @@ def is_error(status_code: Column | None = None) -> Column:
     return (F.col("status_code") if status_code is None else status_code) >= 400
 
 
+def by_latency(events: DataFrame, *keys: str) -> DataFrame:
+    """One row per group and distinct latency: ``n`` requests, ``errors`` and ``bytes``.
+
+    Exact percentiles are taken from these rows. Plain counts spill to disk and
+    are combined before the shuffle, while a percentile's own buffer cannot, so
+    it only ever gets each distinct latency once.
+    """
+    return events.groupBy(*keys, "latency_c").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_error()).alias("errors"), F.try_sum("bytes_sent").alias("bytes")
+    )
+
+
 def _hourly_partials(events: DataFrame, keys) -> DataFrame:
-    return events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.count_if(is_error()).alias("error_count"),
-        F.sum("latency_c").alias("latency_sum"),
-        percentile_times_100(F.col("latency_c"), 0.95).alias("p95_x100"),
-        F.sum("bytes_sent").alias("total_bytes"),
+    return by_latency(events, *keys).groupBy(*keys).agg(
+        F.sum("n").alias("request_count"),
+        F.sum("errors").alias("error_count"),
+        F.sum(F.col("latency_c") * F.col("n")).alias("latency_sum"),
+        percentile_times_100(F.col("latency_c"), 0.95, F.col("n")).alias("p95_x100"),
+        _total_bytes().alias("total_bytes"),
     )
 
 
+def _total_bytes() -> Column:
+    """Bytes over all latencies; null if they exceed the range of ``bigint``, also within one latency."""
+    return F.when(F.count_if(F.col("bytes").isNull()) == 0, F.try_sum("bytes"))
+
+
 def metrics_from_events(events: DataFrame, keys=METRIC_KEYS, rate_keys=None) -> DataFrame:
     """Metric rows per ``keys`` with the error rate shared over ``rate_keys``.
 
@@ -82,13 +98,7 @@ def endpoint_error_rate(classified: DataFrame) -> DataFrame:
 
 def hourly_traffic_totals(classified: DataFrame) -> DataFrame:
     """Per date and hour, all endpoints together, recomputed from events."""
-    ev = valid_events(classified)
-    g = ev.groupBy("log_date", "window_start").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.count_if(is_error()).alias("error_count"),
-        percentile_times_100(F.col("latency_c"), 0.95).alias("p95_x100"),
-        F.sum("bytes_sent").alias("total_bytes"),
-    )
+    g = _hourly_partials(valid_events(classified), ["log_date", "window_start"])
     return g.select(
         "log_date",
         "window_start",
@@ -101,10 +111,9 @@ def hourly_traffic_totals(classified: DataFrame) -> DataFrame:
 
 def latency_percentiles(classified: DataFrame) -> DataFrame:
     """Exact median, P95 and P99 per metric group, from one shared buffer."""
-    ev = valid_events(classified)
-    g = ev.groupBy(*METRIC_KEYS).agg(
-        F.count(F.lit(1)).alias("request_count"),
-        F.percentile(F.col("latency_c"), F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_p"),
+    g = by_latency(valid_events(classified), *METRIC_KEYS).groupBy(*METRIC_KEYS).agg(
+        F.sum("n").alias("request_count"),
+        F.percentile(F.col("latency_c"), F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), F.col("n")).alias("_p"),
     )
     cols = []
     for i, name in enumerate(("p50_response_ms", "p95_response_ms", "p99_response_ms")):
@@ -140,34 +149,26 @@ def daily_rollup(classified: DataFrame) -> DataFrame:
     return metrics_from_events(ev, keys, ["window_date", "endpoint"])
 
 
-def p95_unrounded(values_hundredths: Column) -> Column:
-    """Exact P95 in milliseconds without final rounding."""
-    return scaled_to_double(percentile_times_100(values_hundredths, 0.95))
-
-
 def declared_aggregations(classified: DataFrame, declarations, keys=METRIC_KEYS) -> DataFrame:
     """Metrics named by a configuration list of ``(name, function, column)``.
 
     Functions: ``count``, ``sum``, ``mean``, ``min``, ``max``, ``error_rate``,
     ``count_distinct`` and ``percentile_<p>`` (``percentile_95``,
-    ``percentile_99.9``).  Columns are event columns; ``response_time`` is an
-    alias of ``response_time_ms`` and ``status`` of ``status_code``.  Latency
+    ``percentile_99.9``).  Columns are event columns.  Latency
     results are exact then rounded half to even at two decimals; rates are
     percentages with two decimals.
     """
-    aliases = {"response_time": "response_time_ms", "status": "status_code", "bytes": "bytes_sent"}
     ev = valid_events(classified)
     aggs = []
     post = []
     for name, func, column in declarations:
-        column = aliases.get(column, column)
         latency = column == "response_time_ms"
         src = F.col("latency_c") if latency else F.col(column)
         if func == "count":
             aggs.append(F.count(F.lit(1)).alias(name))
             post.append(F.col(name))
         elif func == "sum":
-            aggs.append(F.sum(src).alias(name))
+            aggs.append(F.try_sum(src).alias(name))
             post.append((F.col(name) / 100.0).alias(name) if latency else F.col(name))
         elif func in ("min", "max"):
             aggs.append(getattr(F, func)(src).alias(name))
@@ -206,12 +207,12 @@ def declared_aggregations(classified: DataFrame, declarations, keys=METRIC_KEYS)
     return g.select(*keys, *post)
 
 
-# The metric set the project's configuration declares.
+# Who asks for an endpoint and what it costs to answer: measures that the hourly metrics lack.
 DEFAULT_DECLARATIONS = (
-    ("request_count", "count", "endpoint"),
-    ("error_rate", "error_rate", "status"),
-    ("avg_response_ms", "mean", "response_time"),
-    ("p95_response_ms", "percentile_95", "response_time"),
+    ("clients", "count_distinct", "ip"),
+    ("largest_response_bytes", "max", "bytes_sent"),
+    ("median_response_ms", "percentile_50", "response_time_ms"),
+    ("slowest_response_ms", "max", "response_time_ms"),
 )
 
 
@@ -279,7 +280,10 @@ WINDOW w AS (PARTITION BY window_date, endpoint)
 """
 
 # The default declared metric set equals the hourly metrics without bytes.
-DECLARED_AGGREGATIONS_SQL = "WITH hm AS (" + HOURLY_METRICS_SQL + """)
-SELECT log_date, window_start, endpoint, status_category, request_count, error_rate, avg_response_ms, p95_response_ms
-FROM hm
+DECLARED_AGGREGATIONS_SQL = CLASSIFIED_LINES_CTE + """
+SELECT log_date, window_start, endpoint, status_category, count(DISTINCT ip) AS clients,
+    max(bytes_sent) AS largest_response_bytes,
+    round_even(round_even(quantile_cont(c::DOUBLE, 0.50) * 100, 0) / 100, 0) / 100 AS median_response_ms,
+    max(c) / 100 AS slowest_response_ms
+FROM events GROUP BY ALL
 """

@@ -11,9 +11,10 @@ deletes data it did not create.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logbeam.functions.numeric import percent_2dp
 from logbeam.operators import classify as C
 from logbeam.plans.reports import retention_cutoffs
 
@@ -52,8 +53,8 @@ def rolled_up_metrics(metrics: DataFrame, as_of) -> DataFrame:
     """Metric rows within two years, plus one daily row per expired day, endpoint and class.
 
     Expired hourly rows of a day become one row at that day's midnight:
-    counts and bytes are summed, the mean and the error rate are weighted by
-    requests, and the P95 is the largest hourly P95 (an upper bound, since
+    counts and bytes are summed, the mean is weighted by requests, the error
+    rate is that of the day and endpoint across status classes, and the P95 is the largest hourly P95 (an upper bound, since
     percentiles do not merge and the raw lines are archived by then).
     """
     limit = retention_cutoffs(as_of)["metrics"]
@@ -63,19 +64,21 @@ def rolled_up_metrics(metrics: DataFrame, as_of) -> DataFrame:
     day = F.to_date("window_start").cast("timestamp_ntz")
     g = old.groupBy(day.alias("window_start"), "endpoint", "status_category").agg(
         F.sum("request_count").alias("request_count"),
-        F.sum(F.col("error_rate") * F.col("request_count")).alias("_err"),
         F.sum(F.col("avg_response_ms") * F.col("request_count")).alias("_lat"),
         F.max("p95_response_ms").alias("p95_response_ms"),
         F.sum("total_bytes").alias("total_bytes"),
         F.min("log_date").alias("log_date"),
         F.max("loaded_at").alias("loaded_at"),
     )
+    whole = Window.partitionBy("window_start", "endpoint")
+    failed = F.when(F.col("status_category").isin("4xx", "5xx"), F.col("request_count")).otherwise(0)
+    error_rate = percent_2dp(F.sum(failed).over(whole), F.sum("request_count").over(whole))
     rolled = g.select(
         "window_start",
         "endpoint",
         "status_category",
         "request_count",
-        (F.col("_err") / F.col("request_count")).cast("decimal(5,2)").alias("error_rate"),
+        error_rate.cast("decimal(5,2)").alias("error_rate"),
         (F.col("_lat") / F.col("request_count")).cast("decimal(18,2)").alias("avg_response_ms"),
         F.col("p95_response_ms").cast("decimal(18,2)").alias("p95_response_ms"),
         "total_bytes",

@@ -2,39 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Event times are shown and compared in UTC.
-
-    Also lets the hash-based aggregation that holds exact percentile buffers
-    keep up to 16384 groups per task (tens of megabytes) before it switches
-    to sort-based aggregation, instead of Spark's default of 128.
-    """
+    """Event times are shown and compared in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When the setting is absent and Spark runs in local mode, a fresh folder
-    is created and registered; on a cluster the setting is required because
-    a machine-local folder would not be visible to every executor.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach."""
+    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        current = tempfile.mkdtemp(prefix="logbeam-ckpt-")
-        sc.setCheckpointDir(current)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return current.rstrip("/")
 
 

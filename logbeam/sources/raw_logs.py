@@ -109,20 +109,6 @@ def lines_for_dates(access_lines: DataFrame, dates: Iterable | None = None, extr
     return with_log_date(df).select("value", "log_date", *keep)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spreads lines over the cluster when the scan yields fewer splits than cores.
-
-    Large inputs arrive as many files and splits, so this is a no-op there;
-    it only helps a single small file (one Parquet row group) use every core
-    for the regex work instead of one.
-    """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def require_dates(lines: DataFrame, dates: Iterable) -> None:
     """Raises ``MissingLogDate`` for requested dates that have no line.
 

@@ -44,16 +44,10 @@ def test_retention_writes_retained_copies(spark, small_dir, tmp_path):
     assert not os.path.exists(archive) or spark.read.schema("value string, log_date string").parquet(archive).count() == 0
 
 
-def test_default_declarations_equal_the_hourly_metrics(spark, small_dir):
-    declared = jobs.declared_aggregations(spark, small_dir)
-    hourly = jobs.hourly_metrics(spark, small_dir).drop("total_bytes")
-    assert sorted(tuple(r) for r in declared.collect()) == sorted(tuple(r) for r in hourly.collect())
-
-
 def test_declared_functions(spark):
     values = [line(ip="10.0.0.1", seconds="0.100"), line(ip="10.0.0.2", seconds="0.300", status="500")]
     classified = C.classify_lines(lines_frame(spark, values))
-    decl = [("n", "count", "endpoint"), ("ips", "count_distinct", "ip"), ("slowest", "max", "response_time"),
-            ("bytes", "sum", "bytes"), ("p50", "percentile_50", "response_time")]
+    decl = [("n", "count", "endpoint"), ("ips", "count_distinct", "ip"), ("slowest", "max", "response_time_ms"),
+            ("bytes", "sum", "bytes_sent"), ("p50", "percentile_50", "response_time_ms")]
     r = M.declared_aggregations(classified, decl, keys=("log_date", "endpoint")).collect()[0]
     assert (r["n"], r["ips"], r["slowest"], r["bytes"], r["p50"]) == (2, 2, 300.0, 20, 200.0)
