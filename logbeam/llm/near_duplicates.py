@@ -44,9 +44,9 @@ class MinHash:
     percent: int = 75
     bands: int = 28
     band_minima: int = 4
-    minima: int = 512
+    minima: int = 768
     low_bits: int = 2
-    slack: float = 0.095
+    slack: float = 0.078
 
     @property
     def packed_words(self) -> int:
