@@ -186,7 +186,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, folder: str, shape: MinHash)
     spark = pairs.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct()
     shingle_sets(texts.join(ids, "id", "left_semi"), shape).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
