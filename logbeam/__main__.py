@@ -17,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from logbeam.functions.logformat import COMMON_FORMAT, FIELDS, LogFormat
 from logbeam.plans.daily import QualityGateFailed, load_dates
 from logbeam.session import use_utc
 from logbeam.sinks.store import LogStore
@@ -34,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         src.add_argument("--tables", help="folder holding access_lines.parquet")
         s.add_argument("--store", required=True, help="root folder of the stored tables")
         s.add_argument("--top-n", type=int, default=10)
+        s.add_argument("--pattern", help=f"regular expression of a line, with groups for {', '.join(FIELDS)} in this order")
         if name == "daily":
             s.add_argument("--date", default=None, help="yyyy-MM-dd (default: yesterday in UTC)")
         else:
@@ -47,12 +49,13 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"logbeam-{args.command}").getOrCreate()
     use_utc(spark)
     dates = [args.date or yesterday_utc()] if args.command == "daily" else date_range(args.first, args.last)
+    fmt = LogFormat("custom", args.pattern, {f: i for i, f in enumerate(FIELDS, 1)}) if args.pattern else COMMON_FORMAT
     try:
         if args.text_root:
             lines = read_raw_text(spark, args.text_root, dates)
         else:
             lines = lines_for_dates(LogTables(spark, args.tables).access_lines(), dates)
-        summary = load_dates(spark, lines, LogStore(spark, args.store), dates, top_n=args.top_n)
+        summary = load_dates(spark, lines, LogStore(spark, args.store), dates, top_n=args.top_n, fmt=fmt)
     except (MissingLogDate, QualityGateFailed) as err:
         print(f"logbeam: {err}", file=sys.stderr)
         return 1

@@ -16,19 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam import schemas
+from logbeam.functions.logformat import COMMON_FORMAT, LogFormat
 from logbeam.operators import behaviour as BH
 from logbeam.operators import classify as C
 from logbeam.operators import clients as CL
 from logbeam.operators import deliveries as D
 from logbeam.operators import endpoints as EP
 from logbeam.operators import forecast as FC
+from logbeam.operators import incidents as IN
 from logbeam.operators import metrics as M
 from logbeam.operators import quality as Q
 from logbeam.operators import sketches as SK
 from logbeam.plans import daily
 from logbeam.plans import maintenance as MT
 from logbeam.plans import reports as R
-from logbeam.session import checkpoint_dir, fresh_work_dir, use_utc
+from logbeam.session import fresh_work_dir, use_utc
 from logbeam.sinks import conformance as CF
 from logbeam.sinks.store import LogStore
 from logbeam.sources.raw_logs import date_range, dates_present, lines_for_dates, require_dates
@@ -222,6 +224,11 @@ def error_spike_windows(spark: SparkSession, root: str) -> DataFrame:
     return EP.error_spike_windows(_classified(spark, root))
 
 
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Outages: adjacent hours in which an endpoint failed too often."""
+    return IN.incident_report(_classified(spark, root))
+
+
 def endpoint_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Endpoints that differ only by case, trailing slash or percent-encoding."""
     return EP.endpoint_spelling_variants(_classified(spark, root))
@@ -293,8 +300,10 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Differences between stored metrics and metrics recomputed from the raw lines."""
     t = _tables(spark, root)
-    line_dates = lines_for_dates(t.access_lines(), "all").select("log_date").distinct()
-    return R.metrics_reconciliation(t.metric_history(), M.hourly_metrics(_classified(spark, root)), line_dates)
+    present = dates_present(lines_for_dates(t.access_lines(), "all"))
+    shared = dates_present(t.metric_history().filter(F.col("log_date").isin(present)))
+    stored = t.metric_history().filter(F.col("log_date").isin(shared))
+    return R.metrics_reconciliation(stored, M.hourly_metrics(C.classify_lines(lines_for_dates(t.access_lines(), shared))))
 
 
 def late_overwrite_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +357,7 @@ def latest_log_date(spark: SparkSession, root: str) -> str:
     return row["d"].isoformat()
 
 
-def daily_log_load(spark: SparkSession, root: str, date=None) -> DataFrame:
+def daily_log_load(spark: SparkSession, root: str, date=None, fmt: LogFormat = COMMON_FORMAT) -> DataFrame:
     """One day's load into a copy of the stored tables; returns its summary row.
 
     ``date`` defaults to the most recent date present in the line table.
@@ -356,10 +365,10 @@ def daily_log_load(spark: SparkSession, root: str, date=None) -> DataFrame:
     date = date or latest_log_date(spark, root)
     store = _seeded_store(spark, root)
     lines = lines_for_dates(_tables(spark, root).access_lines(), [date])
-    return daily.load_dates(spark, lines, store, [date])
+    return daily.load_dates(spark, lines, store, [date], fmt=fmt)
 
 
-def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None, fmt: LogFormat = COMMON_FORMAT) -> DataFrame:
     """Loads a range of dates (default: every date present) as sequential daily runs."""
     t = _tables(spark, root)
     if first is None and last is None:
@@ -370,7 +379,7 @@ def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None) ->
         days = date_range(first, last)
     store = _seeded_store(spark, root)
     lines = lines_for_dates(t.access_lines(), days)
-    return daily.load_dates(spark, lines, store, days)
+    return daily.load_dates(spark, lines, store, days, fmt=fmt)
 
 
 # ---- sketches --------------------------------------------------------------
@@ -437,7 +446,7 @@ def streaming_rejection_alert(spark: SparkSession, root: str) -> DataFrame:
     """Server-dates whose rejection rate is above 5%, maintained as lines stream in."""
     work = fresh_work_dir(spark, "logbeam-stream")
     query, table = ST.streaming_rejection_alert(
-        spark, _stream_source(spark, root), _tables(spark, root).log_deliveries(),
+        spark, _stream_source(spark, root), _tables(spark, root).log_deliveries,
         f"{work}/alerts", f"{work}/alert_log", f"{work}/ckpt",
     )
     _finish(query)
@@ -447,7 +456,9 @@ def streaming_rejection_alert(spark: SparkSession, root: str) -> DataFrame:
 def streaming_error_rate_alert(spark: SparkSession, root: str) -> DataFrame:
     """Hour windows whose endpoint error rate exceeds 25% with 20+ requests, kept up to date."""
     work = fresh_work_dir(spark, "logbeam-stream")
-    query, table = ST.streaming_error_rate_alert(spark, _stream_source(spark, root), f"{work}/alerts", f"{work}/ckpt")
+    query, table = ST.streaming_error_rate_alert(
+        spark, _stream_source(spark, root), f"{work}/alerts", f"{work}/alert_log", f"{work}/ckpt"
+    )
     _finish(query)
     return table.read().drop("window_date")
 
@@ -510,12 +521,13 @@ def conform_stored_schema(spark: SparkSession, root: str) -> DataFrame:
 def traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next day's hourly requests per endpoint from stored and recomputed hourly metrics."""
     t = _tables(spark, root)
-    counts = FC.hourly_requests(t.metric_history(), M.hourly_metrics(_classified(spark, root)))
-    checkpoint_dir(spark)
-    # Cut the lineage once: the target date and the forecast both read the counts.
-    counts = counts.checkpoint(eager=True)
-    target = dt.date.fromisoformat(latest_log_date(spark, root)) + dt.timedelta(days=1)
-    return FC.forecast_next_day(counts, target)
+    latest = dt.date.fromisoformat(latest_log_date(spark, root))
+    # Four weeks, and one more day whose file may hold the first requests of the next.
+    first = latest - dt.timedelta(days=28)
+    lines = lines_for_dates(t.access_lines(), date_range(first, latest))
+    stored = t.metric_history().filter(F.col("window_start") >= F.lit(first))
+    counts = FC.hourly_requests(stored, M.hourly_metrics(C.classify_lines(lines)))
+    return FC.forecast_next_day(counts, latest + dt.timedelta(days=1))
 
 
 def ip_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -112,17 +112,13 @@ def table_row_counts(tables: dict) -> DataFrame:
     return out
 
 
-def metrics_reconciliation(stored: DataFrame, recomputed: DataFrame, line_dates: DataFrame) -> DataFrame:
-    """Every difference between stored and recomputed metrics for dates present in both.
+def metrics_reconciliation(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Every difference between stored and recomputed metrics of the same log dates.
 
-    ``line_dates`` holds the ``log_date`` values of the raw lines; dates are
-    compared when they appear there and in the stored table.  Recomputed
-    values are compared as decimals with two places, the stored
+    Recomputed values are compared as decimals with two places, the stored
     representation.
     """
-    stored_dates = stored.select("log_date").distinct()
-    both = stored_dates.join(line_dates.select("log_date").distinct(), "log_date", "inner")
-    s = stored.join(both, "log_date", "left_semi").select(
+    s = stored.select(
         *METRIC_KEYS,
         F.col("request_count").alias("s_n"),
         F.col("total_bytes").alias("s_b"),
@@ -130,7 +126,7 @@ def metrics_reconciliation(stored: DataFrame, recomputed: DataFrame, line_dates:
         F.col("avg_response_ms").cast("decimal(18,2)").alias("s_a"),
         F.col("p95_response_ms").cast("decimal(18,2)").alias("s_p"),
     )
-    r = recomputed.join(both, "log_date", "left_semi").select(
+    r = recomputed.select(
         *METRIC_KEYS,
         F.col("request_count").alias("r_n"),
         F.col("total_bytes").alias("r_b"),
