@@ -184,7 +184,7 @@ def hour_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines repeated on the same date."""
-    return Q.duplicate_line_report(_all_lines(spark, root))
+    return Q.duplicate_line_report(_all_lines(spark, root), f"{fresh_work_dir(spark, 'logbeam-repeats')}/hashes")
 
 
 # ---- endpoints -------------------------------------------------------------
@@ -405,8 +405,14 @@ def hourly_latency_sketches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sketch_daily_p95_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Daily P95 per endpoint merged from hourly latency sketches."""
-    return SK.sketch_daily_p95_rollup(SK.hourly_latency_sketches(_classified(spark, root)))
+    """Daily P95 per endpoint merged from stored hourly latency sketches.
+
+    The sketches of every log date are stored first. Where daily loads keep
+    them already, pass ``LogStore.latency_sketches()`` to the same operator.
+    """
+    store = LogStore(spark, fresh_work_dir(spark, "logbeam-store"))
+    store.replace_latency_sketches(SK.hourly_latency_sketches(_classified(spark, root), "log_date"))
+    return SK.sketch_daily_p95_rollup(store.latency_sketches())
 
 
 # ---- streaming -------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -25,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 _SIMPLE_TYPES = {
+    "binary": BinaryType,
     "string": StringType,
     "int": IntegerType,
     "bigint": LongType,
