@@ -145,6 +145,8 @@ class Block:
 
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts of an Arrow string column in order; null counts as empty."""
+    # Arrow keeps the memory of earlier batches, which adds up beside the executor's heap.
+    pa.default_memory_pool().release_unused()
     if column.null_count:
         column = column.fill_null("")
     wide = pa.types.is_large_string(column.type)
