@@ -74,7 +74,7 @@ def _grouped(documents: DataFrame) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier document has."""
-    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), fresh_work_dir(spark, "passages"))
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is such a column, counts the text that is left.
     """
-    cleaned = repeated_passages.remove_repeated_passages(documents, fresh_work_dir(documents.sparkSession, "passages"))
+    cleaned = repeated_passages.remove_repeated_passages(documents)
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("removed_spans") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return cleaned.where("removed_spans = 0 or trim(text) != ''").select(*documents.columns)

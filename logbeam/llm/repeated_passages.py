@@ -5,10 +5,13 @@ ones until it has enough words, and its hash is compared over the whole
 corpus. Sentences covered by any span that was seen before, in a document with
 a smaller id or earlier in the same one, are removed; the first copy stays.
 
-A sentence ends at ``.``, ``!``, ``?``, a line break or before a capital letter,
-and in unpunctuated text after words picked by their own hash. All of these
-depend on the words around the cut alone, so copies are cut alike even where a
-passage was pasted into the middle of another sentence.
+A sentence ends at ``.``, ``!``, ``?``, a line break or before a capital letter.
+Longer ones are also cut after the word with the smallest hash in each run of a
+few words without such an end. All of these depend on the words close to the cut
+alone, so copies are cut alike even where a passage was pasted into the middle
+of another sentence, and no sentence is longer than such a run. With the usual
+span shape, any 50 words in a row that two texts share therefore hold a whole
+span, wherever they start.
 """
 
 from __future__ import annotations
@@ -30,11 +33,25 @@ _STOP = np.array([chr(b) in ".!?" for b in range(256)])
 
 @dataclass(frozen=True)
 class SpanShape:
-    """A span has at least ``sentences`` sentences and ``words`` words; unpunctuated runs average ``run_words`` words."""
+    """A span has at least ``sentences`` sentences and ``words`` words; a sentence has at most ``run_words`` words.
+
+    Shared runs of ``4 * run_words + words - 2`` words hold a span, if ``sentences`` of them need no more than that.
+    """
 
     sentences: int = 3
     words: int = 20
-    run_words: int = 16
+    run_words: int = 8
+
+
+def _lowest(values: np.ndarray, run: int) -> np.ndarray:
+    """Which values are the lowest in some ``run`` of values in a row."""
+    runs = max(0, len(values) - run + 1)
+    low, highest = values[:runs].copy(), np.zeros(len(values), values.dtype)
+    for k in range(1, run):
+        np.minimum(low, values[k : k + runs], out=low)
+    for k in range(run):
+        np.maximum(highest[k : k + runs], low, out=highest[k : k + runs])
+    return highest == values
 
 
 def _spans(block: Block, shape: SpanShape) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,11 +64,13 @@ def _spans(block: Block, shape: SpanShape) -> tuple[np.ndarray, np.ndarray, np.n
     last = np.zeros(n, bool)
     last[words.first[1:][words.counts > 0] - 1] = True
     breaks = np.flatnonzero(block.data == 0x0A)
-    ends = last | _STOP[block.data[words.ends - 1]] | (words.hashes % np.uint64(shape.run_words) == 0)
+    ends = last | _STOP[block.data[words.ends - 1]]
     lead = block.data[words.starts]
     second = block.data[np.minimum(words.starts + 1, len(block.data) - 1)]
     capital = _CAPITAL[lead] | ((lead == 0xC3) & (second <= 0x9E))
     ends[:-1] |= capital[1:] | (np.searchsorted(breaks, words.ends[:-1]) != np.searchsorted(breaks, words.starts[1:]))
+    # Every text closes with an end, so no run looks past its own text.
+    ends |= _lowest(np.where(ends, np.uint64(0), words.hashes | np.uint64(1)), shape.run_words)
 
     to = np.flatnonzero(ends) + 1  # end word of each sentence
     of = np.concatenate(([0], to[:-1]))
@@ -70,7 +89,7 @@ def sentence_spans(documents: DataFrame, shape: SpanShape = SpanShape()) -> Data
     """``id``, ``span`` (hash) and ``at`` (its byte range, as start * 2**32 + end) of every span.
 
     ``documents`` has long ``id`` and ``text``. A span that already occurred in
-    its own text has a null hash.
+    its own text, and ended there before this one starts, has a null hash.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +99,10 @@ def sentence_spans(documents: DataFrame, shape: SpanShape = SpanShape()) -> Data
                 text, hashes, start, stop = _spans(block, shape)
                 own = mix(hashes + mix(text.astype(np.uint64)))
                 order = np.argsort(own, kind="stable")
+                fresh = np.append(True, own[order[1:]] != own[order[:-1]])[: len(own)]
+                first = order[fresh][np.cumsum(fresh) - 1]
                 again = np.zeros(len(own), bool)
-                again[order[1:]] = own[order[1:]] == own[order[:-1]]
+                again[order] = start[order] >= stop[first]
                 at = (start << 32) | stop
                 columns = [ids.take(pa.array(text + block.row)), pa.array(hashes.view(np.int64), mask=again), pa.array(at)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "span", "at"])
@@ -106,17 +127,16 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def remove_repeated_passages(documents: DataFrame, folder: str, id: str = "doc_id", text: str = "text", shape: SpanShape = SpanShape()) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "text", shape: SpanShape = SpanShape()) -> DataFrame:
     """The documents in the same columns, without passages that an earlier document or sentence has.
 
     Ids are long and distinct; a document with a null id loses only what it
     repeats itself. Null and short texts stay as they are, and a text that is
     repeated in full becomes empty. An added column ``removed_spans`` counts
-    the spans found earlier elsewhere. Work tables go below ``folder``.
+    the spans found earlier elsewhere. The documents are read several times, so
+    pass a stored table: finding spans again takes less than storing them all.
     """
-    spark = documents.sparkSession
-    sentence_spans(documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")), shape).write.parquet(f"{folder}/spans")
-    spans = spark.read.parquet(f"{folder}/spans")
+    spans = sentence_spans(documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")), shape)
     known = spans.where("span is not null")
     repeated = known.groupBy("span").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = known.join(repeated.select("span", "first"), "span").where("id != first").select("id", "at")

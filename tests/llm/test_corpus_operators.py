@@ -73,11 +73,11 @@ def test_near_duplicates_match_brute_force(spark, folder):
     assert found == root
 
 
-def test_repeated_passage_stays_once(spark, folder):
+def test_repeated_passage_stays_once(spark):
     passage = "Bara kost tinem lusol. " + prose(77, 60) + "."
     rows = [(1, prose(1, 80) + " " + passage), (2, prose(2, 30) + " " + passage + " " + prose(3, 30)), (3, prose(4, 90)), *ODD]
     documents = frame(spark, [(i, t, 5) for i, t in rows], "doc_id long, text string, at int")
-    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(documents, folder).collect()}
+    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
     assert found[1]["text"] == rows[0][1] and found[3]["text"] == rows[2][1] and found[90]["text"] is None
     middle = " ".join(passage.split()[10:50])
     assert middle in found[1]["text"] and middle not in found[2]["text"]
@@ -85,6 +85,27 @@ def test_repeated_passage_stays_once(spark, folder):
     assert len(found) == len(rows) and found[2]["at"] == 5
 
 
+@pytest.mark.parametrize("sentence", [1000, 25])
+def test_shared_runs_of_51_words_are_found_wherever_they_start(spark, sentence):
+    def plain(seed, n):
+        rng = random.Random(seed)
+        return " ".join(rng.choice(WORDS) + rng.choice(WORDS) + ("." if k % sentence == sentence - 1 else "") for k in range(n))
+
+    passages = [plain(i, 51) for i in range(100)]
+    rows = [(i, f"{plain(1000 + i, 20 + i % 9)} {p} {plain(2000 + i, 30)}") for i, p in enumerate(passages)]
+    rows += [(500 + i, f"{plain(3000 + i, 40 - i % 7)} {p} {plain(4000 + i, 30)}") for i, p in enumerate(passages)]
+    found = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(frame(spark, rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        lost = len(text.split()) - len(found[i].split())
+        assert lost == 0 if i < 500 else 20 <= lost <= 51
+
+
+def test_first_copy_of_a_repeated_word_stays(spark):
+    rows = [(1, "x " * 3000), (2, prose(1, 40))]
+    found = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(frame(spark, rows, "doc_id long, text string")).collect()}
+    assert found == {1: "x " * 20, 2: rows[1][1]}
+
+
 def test_contamination_counts_words_inside_windows(spark, folder):
     item = prose(5, 25)
     documents = frame(spark, [(1, prose(6, 30) + " " + item), (2, " ".join(item.upper().replace("É", "é").split()[4:16])), (3, prose(7, 200)), (4, "just this"), *ODD])
@@ -219,7 +240,7 @@ def test_languages_by_compression(spark):
 def test_empty_tables(spark, folder):
     empty, items = frame(spark, []), frame(spark, [], "item long, text string")
     assert near_duplicates.group_near_duplicates(empty, folder + "/1").count() == 0
-    assert repeated_passages.remove_repeated_passages(empty, folder + "/2", id="id").count() == 0
+    assert repeated_passages.remove_repeated_passages(empty, id="id").count() == 0
     assert benchmark_index.contamination_report(empty, items, folder + "/3").count() == 0
     assert packing.pack(empty, folder + "/4", os.environ["TOKENIZER_DIR"]).count() == 0
     assert language_id.identify(empty, {}).count() == 0 and count_text(empty, "id").count() == 0
