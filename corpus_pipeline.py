@@ -36,7 +36,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of training sequences that the documents' tokens fill."""
+    """The training sequences, as pieces that hold the token ids; ``packing.training_sequences`` joins them."""
     return queries.pack_documents(docs)
 
 

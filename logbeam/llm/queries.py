@@ -99,16 +99,9 @@ def _contamination(documents: DataFrame, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The piece of a training sequence that each run of a document's token ids fills."""
-    return pack_documents(_table(spark, folder, "documents"), tokenizer_folder)
-
-
-def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Pieces of packed sequences; the tokenizer's folder defaults to the environment's ``TOKENIZER_DIR``."""
-    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-    pieces = packing.pack(texts, fresh_work_dir(documents.sparkSession, "packing"), tokenizer_folder)
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_folder)
     return pieces.select(
-        F.col("id").alias("doc_id"),
+        "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"),
@@ -118,6 +111,13 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) ->
     )
 
 
+def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Pieces of packed sequences with their token ids; the tokenizer's folder defaults to the environment's ``TOKENIZER_DIR``."""
+    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    return packing.pack(texts, fresh_work_dir(documents.sparkSession, "packing"), tokenizer_folder).withColumnRenamed("id", "doc_id")
+
+
 def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return _table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from logbeam.llm import benchmark_index, language_id, near_duplicates, packing, repeated_passages, sharding, toxicity, url_filter
 from logbeam.llm.components import connected_components
 from logbeam.llm.decision_list import covers, learn_decision_list
@@ -139,6 +140,18 @@ def test_packed_ids_round_trip(spark, folder):
     assert set(sizes[1:]) == {64} and sum(sizes) == sum(map(len, by_id.values()))
 
 
+def test_corpus_ends_in_training_sequences(spark, folder):
+    from tokenizers import Tokenizer
+
+    rows = [(i, prose(i, 700)) for i in range(4)]
+    corpus_pipeline.packed(spark, frame(spark, rows, "doc_id long, text string"), folder).write.parquet(folder)
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    stored = packing.training_sequences(spark.read.parquet(folder)).orderBy("sequence").collect()
+    ids = np.frombuffer(b"".join(r["ids"] for r in stored), "<u4").tolist()
+    expected = [[*whole.encode(t, add_special_tokens=False).ids, 1] for _, t in rows]
+    assert len(stored) > 1 and ids == sum(expected, [])
+
+
 def test_slot_map_balances_and_moves_little(spark, folder):
     sizes = tuple(random.Random(1).randrange(50, 150) for _ in range(1024))
     loads = sharding.SlotLoads((1,) * 1024, sizes)
