@@ -112,51 +112,60 @@ def rule_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
     return F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
 
 
+def _path_or_root(path: Column) -> Column:
+    """The path under which a url's site is looked up: a listed domain counts for urls without a path too."""
+    return F.when(path == "", F.lit("/")).otherwise(path)
+
+
 @dataclass(frozen=True)
 class UrlRules:
-    """Rules and a block list as two cascades over one universe of ``domain/path`` keys.
+    """Rules and a block list as cascades over one universe of ``domain/path`` keys.
 
-    ``ruled`` holds the keys of all rules, ``blocked`` those of blocking rules
-    and of the block list.
+    ``ruled`` holds the keys of all rules, ``blocking`` those of blocking rules,
+    and ``listed`` those of the block list.
     """
 
     ruled: FilterCascade
-    blocked: FilterCascade
+    blocking: FilterCascade
+    listed: FilterCascade
     path_lengths: tuple[int, ...]
 
     def judge(self, pages: DataFrame, url: str = "url") -> DataFrame:
         """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to each row.
 
-        The longest rule that fits decides; without one, a page is blocked if
-        the block list has its domain or a parent, else allowed. A null url has
+        The longest rule that fits decides, and none fits a url without a path.
+        Without a rule, a page is blocked if the block list has its domain or a
+        parent, whatever the path, else allowed. A null url has
         an empty host and path, no rule, and is allowed.
         """
         host, path = split_url(F.col(url))
-        keys = rule_keys(F.col("host"), F.col("path"), list(self.path_lengths))
+        keys = rule_keys(F.col("host"), _path_or_root(F.col("path")), list(self.path_lengths))
         longest = F.array_max(F.transform(F.filter("_keys", self.ruled.contains), lambda k: F.struct(F.length(k).alias("n"), k.alias("key"))))
-        blocked = F.when(F.col("rule").isNotNull(), self.blocked.contains(F.col("rule"))).otherwise(F.exists("_keys", self.blocked.contains))
+        rule = F.when(F.col("path") != "", longest["key"])
+        blocked = F.when(F.col("rule").isNotNull(), self.blocking.contains(F.col("rule"))).otherwise(F.exists("_keys", self.listed.contains))
         judged = pages.withColumn("host", host).withColumn("path", path).withColumn("_keys", keys)
-        return judged.withColumn("rule", longest["key"]).withColumn("verdict", F.when(blocked, "block").otherwise("allow")).drop("_keys")
+        return judged.withColumn("rule", rule).withColumn("verdict", F.when(blocked, "block").otherwise("allow")).drop("_keys")
 
 
 def compile_rules(pages: DataFrame, rules: dict[str, str], block_list: DataFrame, folder: str, url: str = "url") -> UrlRules:
-    """Cascades for ``rules`` (``domain/path`` to allow or block) and ``block_list`` (column ``key``, likewise).
+    """Cascades for ``rules`` (``domain/path`` to allow or block) and ``block_list`` (column ``key``, likewise; ``domain/`` is the whole domain).
 
     The keys that the corpus can ask about are stored below ``folder``, because
     each level of a cascade reads them.
     """
     spark = pages.sparkSession
     pairs = F.create_map(*(F.lit(x) for rule in rules.items() for x in rule))
-    listed = spark.range(1).select(F.explode(pairs).alias("key", "action")).select("key", (F.col("action") == "block").alias("block"))
-    listed.write.parquet(f"{folder}/rules")
-    listed = spark.read.parquet(f"{folder}/rules")
-    listed.where("block").select("key").union(block_list.select("key")).distinct().write.parquet(f"{folder}/blocked")
-    blocked = spark.read.parquet(f"{folder}/blocked")
+    ruled = spark.range(1).select(F.explode(pairs).alias("key", "action")).select("key", (F.col("action") == "block").alias("block"))
+    ruled.write.parquet(f"{folder}/rules")
+    ruled = spark.read.parquet(f"{folder}/rules")
+    block_list.select("key").distinct().write.parquet(f"{folder}/listed")
+    listed = spark.read.parquet(f"{folder}/listed")
     length = F.length("key") - F.instr("key", "/") + 1
-    lengths = sorted(r[0] for r in listed.select("key").union(blocked).select(length).distinct().collect())
+    lengths = sorted(r[0] for r in ruled.select("key").union(listed).select(length).distinct().collect())
     host, path = split_url(F.col(url))
-    hosts = pages.select(host.alias("host"), *(F.substring(path, 1, n).alias(f"p{n}") for n in lengths[-1:])).distinct()
+    hosts = pages.select(host.alias("host"), *(F.substring(_path_or_root(path), 1, n).alias(f"p{n}") for n in lengths[-1:])).distinct()
     keys = hosts.select(F.explode(rule_keys(F.col("host"), F.col(f"p{lengths[-1]}"), lengths)).alias("key")).distinct()
     keys.write.parquet(f"{folder}/universe")
     universe = spark.read.parquet(f"{folder}/universe")
-    return UrlRules(build_cascade(listed.select("key"), universe), build_cascade(blocked, universe), tuple(lengths))
+    cascades = (build_cascade(keys, universe) for keys in (ruled.select("key"), ruled.where("block").select("key"), listed))
+    return UrlRules(*cascades, tuple(lengths))

@@ -167,9 +167,11 @@ def test_slot_map_balances_and_moves_little(spark, folder):
 def test_url_rules_match_plain_rules(spark, folder):
     rules = {"org/": "allow", "a.org/x": "block", "com/de/": "block"}
     urls = ["http://a.org/xy", "https://B.a.org/x?q", "http://a.org/", "http://ba.org/x", "http://c.com/de/1", "http://c.com/de", "http://bad.net/1", "no url", None, "x://", "http://a.org?x=/x"]
+    urls += ["http://bad.net", "https://www.BAD.net?x=1", "http://bad.net#top", "http://notbad.net", "http://c.com/de/", "http://spam.org", "http://spam.org/1"]
     expected = ["block", "block", "allow", "allow", "block", "allow", "block", "allow", "allow", "allow", "allow"]
+    expected += ["block", "block", "block", "allow", "block", "block", "allow"]
     pages = frame(spark, list(enumerate(urls)), "id long, url string")
-    judged = url_filter.compile_rules(pages, rules, frame(spark, [("bad.net/",)], "key string"), folder).judge(pages)
+    judged = url_filter.compile_rules(pages, rules, frame(spark, [("bad.net/",), ("spam.org/",)], "key string"), folder).judge(pages)
     assert [r["verdict"] for r in judged.orderBy("id").collect()] == expected
 
 
