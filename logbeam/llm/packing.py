@@ -14,7 +14,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,16 @@ _UNUSUAL = re.compile("[\x1c-\x1f]|<\\|endoftext\\|>")
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def byte_level_encoding(folder: str) -> tuple[Callable[[str], list[int]], dict[bytes, int]]:
+    """The function that gives the byte-level BPE ids of a text, and the vocabulary's tokens with their ids."""
+    import tiktoken
+
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding._core_bpe.encode_ordinary, ranks
+
+
 class WordEncoder(dict):
     """Byte-level BPE ids of words, as little-endian unsigned 32-bit integers.
 
@@ -40,12 +50,8 @@ class WordEncoder(dict):
     """
 
     def __init__(self, folder: str, kept: int = 300_000):
-        import tiktoken
-
         super().__init__()
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("byte_bpe_50k", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_ordinary
+        self._encode, _ = byte_level_encoding(folder)
         self._folder, self._kept, self._whole = folder, kept, None
 
     def __missing__(self, piece: str) -> bytes:

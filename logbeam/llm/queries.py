@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm import benchmark_index, language_id, near_duplicates, packing, repeated_passages, sharding, toxicity, url_filter
+from logbeam.llm import benchmark_index, language_id, merkle_manifest, near_duplicates, packing, repeated_passages, sharding, token_alignment, token_files, toxicity, url_filter
 from logbeam.llm.decision_list import keep_expression, learn_decision_list
 from logbeam.llm.rule_ensemble import RuleEnsemble, learn_rule_ensemble
 from logbeam.llm.samples import fold, labelled_sample
@@ -118,6 +118,52 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) ->
     return packing.pack(texts, fresh_work_dir(documents.sparkSession, "packing"), tokenizer_folder).withColumnRenamed("id", "doc_id")
 
 
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in the manifest, and whether a copy of it passes.
+
+    The copy that is checked has lost the line breaks of half its texts, those
+    whose id has an even CRC-32, as some exports do.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    text = F.when(fold(F.col("doc_id"), 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = _table(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"),
+        F.col("source").alias("group"),
+        merkle_manifest.record_digest(*map(F.col, fields), F.col("text")).alias("leaf"),
+        merkle_manifest.record_digest(*map(F.col, fields), text).alias("copy"),
+    )
+    proven = merkle_manifest.prove(leaves, fresh_work_dir(spark, "manifest"))
+    checked = proven.withColumn("folded_root", merkle_manifest.fold(F.col("copy"), F.col("proof")))
+    return checked.select(
+        F.col("id").alias("doc_id"),
+        *("leaf", "subroot", "root"),
+        merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens overlap in each document, and how common its linked id pairs are in the corpus."""
+    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    texts = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = token_alignment.align(texts, tokenizer_folder).withColumn("groups_sha256", groups).drop("groups")
+    counted = token_alignment.count_links(aligned, fresh_work_dir(spark, "alignment"), token_alignment.vocabulary_size(tokenizer_folder))
+    return counted.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents' place and token ids as read back from the token files that they were written to."""
+    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    texts = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    files = fresh_work_dir(spark, "token-files")
+    token_files.write_token_files(texts, files, os.path.join(tokenizer_folder, "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, files).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return _table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
 
