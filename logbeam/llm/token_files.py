@@ -203,7 +203,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         if ids:
             yield pa.RecordBatch.from_arrays([pa.array([TokenFile.pack(ids, texts, width, part, number)])], ["content"])
 
-    files = documents.select("id", "text").orderBy("id", "text").mapInArrow(run, "content binary")
+    # Ranges are cut by ids alone, so that no texts are sampled for them.
+    ordered = documents.select("id", "text").repartitionByRange("id").sortWithinPartitions("id", "text")
+    files = ordered.mapInArrow(run, "content binary")
     # The text writer puts a value's bytes into its file as they are, and a line end after them.
     files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 
