@@ -137,19 +137,25 @@ class LowerCaseEncoder(dict):
     """
 
     _SPECIAL = re.compile("[\x1c-\x1f]")  # separators that Python takes for white space and the tokenizer doesn't
-    _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    # ASCII and the letters of western European languages. The tokenizer changes nothing but their case before it splits words.
+    _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+    _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
     def __init__(self, path: str, kept: int = 600_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self._tokenizer, self._kept, self._parts = Tokenizer.from_file(path), kept, {}
+        self._byte_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.size = self._tokenizer.get_vocab_size()
 
     def _part(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
-            ids = self._parts[part] = array("I", [token.id for token in self._tokenizer.model.tokenize(part)]).tobytes()
+            if len(self._parts) >= self._kept:
+                self._parts.clear()
+            characters = part if part.isascii() else self._byte_characters(part)[0][0]
+            ids = self._parts[part] = array("I", [token.id for token in self._tokenizer.model.tokenize(characters)]).tobytes()
         return ids
 
     def _whole(self, text: str) -> bytes:
@@ -158,9 +164,7 @@ class LowerCaseEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self._kept:
             self.clear()
-            self._parts.clear()
-        # Of plain ASCII words the tokenizer changes nothing but the case before it splits and merges them.
-        plain = word.isascii() and word.isprintable() and "<|" not in word
+        plain = self._PLAIN.fullmatch(word) and "<|" not in word
         ids = b"".join(map(self._part, self._PARTS.findall(word.lower()))) if plain else self._whole(word)
         if len(word) < 64:
             self[word] = ids
