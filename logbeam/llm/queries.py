@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logbeam.llm import benchmark_index, language_id, merkle_manifest, near_duplicates, packing, repeated_passages, sharding, token_alignment, token_files, toxicity, url_filter
 from logbeam.llm.decision_list import keep_expression, learn_decision_list
 from logbeam.llm.rule_ensemble import RuleEnsemble, learn_rule_ensemble
-from logbeam.llm.samples import fold, labelled_sample
+from logbeam.llm.samples import fold, labelled_sample, sample_order
 from logbeam.llm.text_statistics import count_text, ratios, text_counts, training_rows
 from logbeam.session import fresh_work_dir
 
@@ -172,7 +172,7 @@ def quality_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether fixed limits and the learned decision list keep it."""
     documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
     sample = labelled_sample(documents, _labels(spark, folder, "quality"), TRAINING_DOCUMENTS)
-    rules = learn_decision_list(*training_rows(count_text(sample, "label")))
+    rules = learn_decision_list(*training_rows(count_text(sample, "id", "label")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counted = count_text(documents, "id").withColumn("base_failed", failed)
     return counted.select(
@@ -186,7 +186,7 @@ def _quality_model(documents: DataFrame, folder: str) -> RuleEnsemble:
     """Learned from the labels in ``folder``, without the held-out third of them."""
     labels = _labels(documents.sparkSession, folder, "quality").where(fold(F.col("id"), 3) != 1)
     sample = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), labels, TRAINING_DOCUMENTS)
-    return learn_rule_ensemble(*training_rows(count_text(sample, "label")))
+    return learn_rule_ensemble(*training_rows(count_text(sample, "id", "label")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +211,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
     held_out = fold(F.col("id"), 4) == 2
     labels = _labels(spark, folder, "toxic").where(~held_out)
-    sample = labelled_sample(documents.where("text is not null"), labels, TOXIC_TRAINING_DOCUMENTS).select("text", "label").collect()
+    sample = labelled_sample(documents.where("text is not null"), labels, TOXIC_TRAINING_DOCUMENTS).orderBy(*sample_order()).select("text", "label").collect()
     model = toxicity.learn_toxicity([r["text"] for r in sample], [r["label"] for r in sample])
     scored = toxicity.score_toxicity(documents, model)
     return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -220,8 +220,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_quality(documents: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier accepts, in their own columns."""
     score = _quality_model(documents, folder).score(ratios())
-    scored = documents.withColumn("_counts", text_counts("text")).select(*documents.columns, "_counts.*")
-    return scored.where(score >= 0.5).select(*documents.columns)
+    # The documents' own columns stay apart from the counts, which may have the same names.
+    scored = documents.select(F.struct("*").alias("_document"), text_counts("text").alias("_counts")).select("_document", "_counts.*")
+    return scored.where(score >= 0.5).select("_document.*")
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
@@ -234,10 +235,13 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is such a column, counts the text that is left.
     """
-    cleaned = repeated_passages.remove_repeated_passages(documents)
+    # Only id and text go through the operator, so that it adds nothing to columns of the same names.
+    named = documents.select("doc_id", "text", F.struct("*").alias("_document"))
+    cleaned = repeated_passages.remove_repeated_passages(named).where("removed_spans = 0 or trim(text) != ''")
+    changed = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("removed_spans") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cleaned.where("removed_spans = 0 or trim(text) != ''").select(*documents.columns)
+        changed["n_chars"] = F.when(F.col("removed_spans") > 0, F.length("text")).otherwise(F.col("_document.n_chars"))
+    return cleaned.select(*(changed.get(c, F.col("_document")[c]).alias(c) for c in documents.columns))
 
 
 def drop_contaminated(documents: DataFrame, folder: str) -> DataFrame:

@@ -130,8 +130,7 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 def remove_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "text", shape: SpanShape = SpanShape()) -> DataFrame:
     """The documents in the same columns, without passages that an earlier document or sentence has.
 
-    Ids are long and distinct; a document with a null id loses only what it
-    repeats itself. Null and short texts stay as they are, and a text that is
+    Ids are long and distinct; a document with a null id loses nothing. Null and short texts stay as they are, and a text that is
     repeated in full becomes empty. An added column ``removed_spans`` counts
     the spans found earlier elsewhere. The documents are read several times, so
     pass a stored table: finding spans again takes less than storing them all.

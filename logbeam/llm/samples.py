@@ -11,11 +11,17 @@ def fold(id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(id.cast("string").cast("binary")), F.lit(folds))
 
 
+def sample_order() -> list[Column]:
+    """An order of a sample that doesn't depend on the files that its rows lie in."""
+    return [F.xxhash64("id"), F.col("id")]
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The documents of at most ``limit`` labelled ids, picked by a hash of the id.
 
     ``documents`` has ``id``; ``labels`` has ``id`` and ``label``. Labels that
     are null are left out, and an id with several labels takes the largest.
+    Sort what is collected by ``sample_order``: learners split and shuffle by place.
     The picked ids are broadcast: there are never more than ``limit``.
     """
     known = labels.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))

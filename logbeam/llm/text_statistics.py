@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from logbeam.llm.samples import sample_order
 from logbeam.llm.wordarrays import Block, blocks, mix, span_hashes
 
 REPEAT_WINDOW = 8
@@ -115,8 +116,8 @@ def ratios() -> dict[str, Column]:
 
 
 def training_rows(counted: DataFrame) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Ratios and labels of a bounded, labelled sample, as arrays on the driver."""
+    """Ratios and labels of a bounded, labelled sample with ``id``, as arrays on the driver."""
     columns = ratios()
-    rows = counted.select(F.col("label").cast("double"), *(c.alias(name) for name, c in columns.items())).collect()
+    rows = counted.orderBy(*sample_order()).select(F.col("label").cast("double"), *(c.alias(name) for name, c in columns.items())).collect()
     values = np.array(rows, float).reshape(len(rows), len(columns) + 1)
     return values[:, 1:], values[:, 0], list(columns)
