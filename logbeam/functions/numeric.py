@@ -17,9 +17,9 @@ def round_half_even_div(num: Column, den: Column) -> Column:
     ``num`` and ``den`` are integral columns and ``den`` is positive.  The
     result is null when ``den`` is null or zero.
     """
-    num = num.cast("long")
-    den = den.cast("long")
-    rem = F.pmod(num, den)
+    num = num.cast("decimal(38,0)")
+    den = F.when(den > 0, den.cast("long"))
+    rem = F.pmod(num, den.cast("decimal(38,0)")).cast("long")
     # (num - rem) is an exact multiple of den; decimal division keeps it exact.
     quo = ((num - rem).cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long")
     twice = rem * 2
@@ -27,6 +27,12 @@ def round_half_even_div(num: Column, den: Column) -> Column:
     return F.when(den > 0, quo + bump)
 
 
+def sum_hundredths(latency: Column, times: Column | None = None) -> Column:
+    """Sum of latencies, each counted ``times``; a decimal, so that no number of long ones overflows it."""
+    latency = latency.cast("decimal(20,0)")
+    return F.sum(latency if times is None else latency * times.cast("decimal(18,0)")).cast("decimal(38,0)")
+
+
 def percent_2dp(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded half to even at two decimals (double)."""
     return round_half_even_div(part.cast("long") * 10000, whole) / 100.0

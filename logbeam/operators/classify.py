@@ -83,9 +83,9 @@ def _match_columns(df: DataFrame, fmt: LogFormat, prefix: str, skip: Column | No
     return df.withColumns(cols).drop(f"{prefix}_packed", f"{prefix}_parts", f"{prefix}_clean")
 
 
-# Response times from this many seconds on (115 days) are all carried as this value,
-# so that no line can overflow a sum.
-LONGEST_SECONDS = 10_000_000
+# The longest response time that whole hundredths of a millisecond, taken times 100 for percentiles, hold in
+# a bigint: 28,500 years. Longer ones, which no server can have measured, are carried as this value.
+LONGEST_SECONDS = 900_000_000_000
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 

@@ -16,6 +16,7 @@ from logbeam.functions.numeric import (
     percentile_times_100,
     scaled_to_2dp,
     scaled_to_double,
+    sum_hundredths,
 )
 from logbeam.functions.endpoint_text import normal_endpoint
 from logbeam.functions.text import status_category
@@ -33,7 +34,7 @@ def endpoint_daily_traffic(classified: DataFrame) -> DataFrame:
         F.count_distinct("ip").alias("distinct_ips"),
         F.try_sum("bytes_sent").alias("total_bytes"),
         F.count_if(is_error()).alias("_err"),
-        F.sum("latency_c").alias("_lat"),
+        sum_hundredths(F.col("latency_c")).alias("_lat"),
     )
     return g.select(
         "log_date",
@@ -74,7 +75,7 @@ def top_endpoints_daily(classified: DataFrame, n: int = 10) -> DataFrame:
     g = ev.groupBy("log_date", "endpoint").agg(
         F.count(F.lit(1)).alias("request_count"),
         F.count_if(is_error()).alias("_err"),
-        F.sum("latency_c").alias("_lat"),
+        sum_hundredths(F.col("latency_c")).alias("_lat"),
     )
     ranked = rank_top(g, ["log_date"], [F.desc("request_count"), F.asc("endpoint")], n)
     return ranked.select(

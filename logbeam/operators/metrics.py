@@ -25,6 +25,7 @@ from logbeam.functions.numeric import (
     percent_2dp,
     percentile_times_100,
     scaled_to_2dp,
+    sum_hundredths,
 )
 from logbeam.operators.classify import CLASSIFIED_LINES_CTE, valid_events
 
@@ -52,7 +53,7 @@ def _hourly_partials(events: DataFrame, keys) -> DataFrame:
     return by_latency(events, *keys).groupBy(*keys).agg(
         F.sum("n").alias("request_count"),
         F.sum("errors").alias("error_count"),
-        F.sum(F.col("latency_c") * F.col("n")).alias("latency_sum"),
+        sum_hundredths(F.col("latency_c"), F.col("n")).alias("latency_sum"),
         percentile_times_100(F.col("latency_c"), 0.95, F.col("n")).alias("p95_x100"),
         _total_bytes().alias("total_bytes"),
     )
@@ -175,7 +176,7 @@ def declared_aggregations(classified: DataFrame, declarations, keys=METRIC_KEYS)
             post.append((F.col(name) / 100.0).alias(name) if latency else F.col(name))
         elif func == "mean":
             if latency:
-                aggs.append(F.sum(src).alias(f"_{name}_s"))
+                aggs.append(sum_hundredths(src).alias(f"_{name}_s"))
                 aggs.append(F.count(src).alias(f"_{name}_n"))
                 post.append(mean_hundredths_2dp(F.col(f"_{name}_s"), F.col(f"_{name}_n")).alias(name))
             else:

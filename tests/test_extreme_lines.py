@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from lines import line, lines_frame
 
 from logbeam.operators import classify as C
-from logbeam.operators import endpoints, metrics, quality
+from logbeam.operators import clients, endpoints, metrics, quality
 from logbeam.plans.maintenance import rolled_up_metrics
 
 
@@ -17,9 +18,22 @@ def test_endless_response_times_are_valid(spark, digits):
     lines = lines_frame(spark, [line(seconds="9" * digits), line(seconds="0.250")])
     classified = C.classify_lines(lines)
     assert classified.where("reason is not null").count() == 0
-    assert sorted(r["response_time_ms"] for r in C.parsed_events(classified).collect()) == [250.0, 1e10]
+    assert sorted(r["response_time_ms"] for r in C.parsed_events(classified).collect()) == [250.0, 9e14]
     row = metrics.hourly_metrics(classified).collect()[0]
-    assert row["request_count"] == 2 and row["avg_response_ms"] == 5_000_000_125.0
+    assert row["request_count"] == 2 and row["avg_response_ms"] == pytest.approx(450_000_000_000_125.0, rel=1e-15)
+
+
+def test_long_response_times_are_exact(spark):
+    classified = C.classify_lines(lines_frame(spark, [line(seconds=s) for s in ("20000000", "20000000", "20000001.5")]))
+    assert sorted(r["response_time_ms"] for r in C.parsed_events(classified).collect()) == [2e10, 2e10, 20_000_001_500.0]
+    row = metrics.hourly_metrics(classified).collect()[0]
+    assert row["avg_response_ms"] == 20_000_000_500.0 and row["p95_response_ms"] == 20_000_001_350.0
+
+
+def test_sums_of_endless_response_times_do_not_overflow(spark):
+    many = C.classify_lines(lines_frame(spark, [line(seconds="9" * 20)])).withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    assert metrics.hourly_metrics(many).collect()[0]["avg_response_ms"] == 9e14
+    assert clients.ip_activity(many).collect()[0]["avg_response_ms"] == 9e14
 
 
 def test_response_times_that_are_no_numbers_are_rejected(spark):
