@@ -68,3 +68,10 @@ COMBINED_FORMAT = LogFormat(
     ),
     groups=_DEFAULT_GROUPS,
 )
+
+# Either of the two: the quoted items may be there or not.
+EXTENDED_FORMAT = LogFormat(
+    name="extended_time",
+    regex=COMBINED_FORMAT.regex.replace(r'"[^"]*"\s+"[^"]*"\s+', r'(?:"[^"]*"\s+"[^"]*"\s+)?'),
+    groups=_DEFAULT_GROUPS,
+)

@@ -11,25 +11,35 @@ what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbeam import schemas
-from logbeam.functions.logformat import COMMON_FORMAT, LogFormat
+from logbeam.functions.logformat import COMMON_FORMAT, EXTENDED_FORMAT, LogFormat
+from logbeam.operators import attacks as AT
 from logbeam.operators import behaviour as BH
 from logbeam.operators import classify as C
 from logbeam.operators import clients as CL
 from logbeam.operators import deliveries as D
 from logbeam.operators import endpoints as EP
 from logbeam.operators import forecast as FC
+from logbeam.operators import format_drift as FD
 from logbeam.operators import incidents as IN
 from logbeam.operators import metrics as M
 from logbeam.operators import quality as Q
+from logbeam.operators import returning as RC
+from logbeam.operators import routes as RO
+from logbeam.operators import sessions as SE
+from logbeam.operators import sharing as SH
+from logbeam.operators import shifts as LS
 from logbeam.operators import sketches as SK
+from logbeam.plans import catch_up as CU
 from logbeam.plans import daily
 from logbeam.plans import maintenance as MT
 from logbeam.plans import reports as R
+from logbeam.plans import reprocess as RP
 from logbeam.session import fresh_work_dir, use_utc
 from logbeam.sinks import conformance as CF
 from logbeam.sinks.store import LogStore
@@ -115,6 +125,50 @@ def declared_aggregations(spark: SparkSession, root: str, declarations=M.DEFAULT
 
 # ---- clients ---------------------------------------------------------------
 
+def client_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each client's visits, separated by pauses of more than 30 minutes."""
+    return SE.client_sessions(_classified(spark, root), fresh_work_dir(spark, "logbeam-sessions"), gap_minutes)
+
+
+def returning_clients(spark: SparkSession, root: str) -> DataFrame:
+    """How many clients of each log date come back on each later one, from stored summaries."""
+    folder = fresh_work_dir(spark, "logbeam-clients")
+    RC.client_summaries(_classified(spark, root)).write.parquet(folder)
+    return RC.returning_clients(spark.read.schema("log_date string, clients binary").parquet(folder))
+
+
+def attack_sequences(spark: SparkSession, root: str, min_failures: int = 3) -> DataFrame:
+    """Clients that succeeded after a run of failed requests, without lines of re-delivered files."""
+    lines = D.kept_lines(_all_lines(spark, root), _tables(spark, root).log_deliveries())
+    return AT.attack_sequences(C.classify_lines(lines), fresh_work_dir(spark, "logbeam-attacks"), min_failures)
+
+
+def shareable_events(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """The request events with client tokens instead of addresses, stored in a folder of their own.
+
+    Tokens stay the same in all runs with the same secret ``key``. Without one, a
+    new random key is used and forgotten, so nobody can link them to other runs.
+    """
+    folder = fresh_work_dir(spark, "logbeam-shared")
+    SH.shareable_events(_classified(spark, root), key or secrets.token_bytes(32)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def route_discovery(spark: SparkSession, root: str, most_texts: int = 50) -> DataFrame:
+    """Routes behind endpoints that differ only in ids, with their traffic."""
+    return RO.route_discovery(_classified(spark, root), fresh_work_dir(spark, "logbeam-routes"), most_texts)
+
+
+def latency_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoints that have stayed slower since some hour."""
+    return LS.latency_shifts(_classified(spark, root), fresh_work_dir(spark, "logbeam-shifts"))
+
+
+def format_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Shapes of lines that don't fit the format, by server."""
+    return FD.format_drift_report(_classified(spark, root), _tables(spark, root).log_deliveries())
+
+
 def ip_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per date and client address: requests, endpoints, mean latency, errors, bytes."""
     return CL.ip_activity(_classified(spark, root))
@@ -329,23 +383,26 @@ def _now():
     return F.lit(daily.now_utc()).cast("timestamp_ntz")
 
 
-def upsert_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
+# Jobs that load take the ``store`` to load into. Without one they start a new
+# store from the history tables of the folder.
+
+def upsert_hourly_metrics(spark: SparkSession, root: str, store: LogStore | None = None) -> DataFrame:
     """The stored metric table after merging the hourly metrics of every log date."""
-    store = _seeded_store(spark, root, dead_letters=False, top_ips=False)
+    store = store or _seeded_store(spark, root, dead_letters=False, top_ips=False)
     store.upsert_metrics(M.hourly_metrics(_classified(spark, root)), _now(), "all-dates")
     return store.metrics()
 
 
-def append_new_rejects(spark: SparkSession, root: str) -> DataFrame:
+def append_new_rejects(spark: SparkSession, root: str, store: LogStore | None = None) -> DataFrame:
     """The stored dead-letter table after adding every rejected line not yet stored."""
-    store = _seeded_store(spark, root, metrics=False, top_ips=False)
+    store = store or _seeded_store(spark, root, metrics=False, top_ips=False)
     store.append_dead_letters(C.rejected_lines(_classified(spark, root)), _now(), "all-dates")
     return store.dead_letters()
 
 
-def replace_top_ips_day(spark: SparkSession, root: str) -> DataFrame:
+def replace_top_ips_day(spark: SparkSession, root: str, store: LogStore | None = None) -> DataFrame:
     """The stored top-IP table after replacing each loaded date's list."""
-    store = _seeded_store(spark, root, metrics=False, dead_letters=False)
+    store = store or _seeded_store(spark, root, metrics=False, dead_letters=False)
     store.replace_top_ips(CL.top_ips(_classified(spark, root), 10), _now())
     return store.top_ips()
 
@@ -357,18 +414,20 @@ def latest_log_date(spark: SparkSession, root: str) -> str:
     return row["d"].isoformat()
 
 
-def daily_log_load(spark: SparkSession, root: str, date=None, fmt: LogFormat = COMMON_FORMAT) -> DataFrame:
-    """One day's load into a copy of the stored tables; returns its summary row.
+def daily_log_load(spark: SparkSession, root: str, date=None, fmt: LogFormat = COMMON_FORMAT,
+                   store: LogStore | None = None) -> DataFrame:
+    """One day's load into the stored tables; returns its summary row.
 
     ``date`` defaults to the most recent date present in the line table.
     """
     date = date or latest_log_date(spark, root)
-    store = _seeded_store(spark, root)
+    store = store or _seeded_store(spark, root)
     lines = lines_for_dates(_tables(spark, root).access_lines(), [date])
     return daily.load_dates(spark, lines, store, [date], fmt=fmt)
 
 
-def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None, fmt: LogFormat = COMMON_FORMAT) -> DataFrame:
+def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None, fmt: LogFormat = COMMON_FORMAT,
+                       store: LogStore | None = None) -> DataFrame:
     """Loads a range of dates (default: every date present) as sequential daily runs."""
     t = _tables(spark, root)
     if first is None and last is None:
@@ -377,11 +436,25 @@ def backfill_log_dates(spark: SparkSession, root: str, first=None, last=None, fm
         raise ValueError("give both ends of the range, or neither")
     else:
         days = date_range(first, last)
-    store = _seeded_store(spark, root)
+    store = store or _seeded_store(spark, root)
     lines = lines_for_dates(t.access_lines(), days)
     return daily.load_dates(spark, lines, store, days, fmt=fmt)
 
 
+def catch_up_load(spark: SparkSession, root: str, store: LogStore | None = None) -> DataFrame:
+    """Loads the dates that were never loaded or got files since; one row per date."""
+    t = _tables(spark, root)
+    store = store or _seeded_store(spark, root)
+    return CU.catch_up(spark, lines_for_dates(t.access_lines(), "all"), t.log_deliveries(), store)
+
+
+def reprocess_format_change(spark: SparkSession, root: str, fmt: LogFormat = EXTENDED_FORMAT, dates="all",
+                            store: LogStore | None = None) -> DataFrame:
+    """Reloads dates with a corrected line format; one row per date says what that changed."""
+    store = store or _seeded_store(spark, root)
+    return RP.reprocess(spark, lines_for_dates(_tables(spark, root).access_lines(), dates), store, fmt)
+
+
 # ---- sketches --------------------------------------------------------------
 
 def approx_hourly_p95(spark: SparkSession, root: str) -> DataFrame:
@@ -469,6 +542,14 @@ def streaming_error_rate_alert(spark: SparkSession, root: str) -> DataFrame:
     return table.read().drop("window_date")
 
 
+def error_alert_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every window whose error rate ever exceeded 25%, with the file that raised the alert."""
+    work = fresh_work_dir(spark, "logbeam-stream")
+    deliveries = _tables(spark, root).log_deliveries
+    _finish(ST.error_alert_log(spark, _stream_source(spark, root), deliveries, f"{work}/alert_log", f"{work}/ckpt"))
+    return ST.read_error_alert_log(spark, f"{work}/alert_log")
+
+
 # ---- parsing variants, search and raw maintenance --------------------------
 
 def multi_format_parse(spark: SparkSession, root: str) -> DataFrame:
