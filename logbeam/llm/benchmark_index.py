@@ -133,8 +133,9 @@ class _Segment:
         self.positions = np.asarray(row["positions"].values)
         self.n_words = np.asarray(row["n_words"].values)
 
-    def occurrences(self, phrases: Phrases, slack: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each phrase that occurs, with the word numbers at which it starts."""
+    def occurrences(self, phrases: Phrases, slack: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each phrase that occurs, with the numbers of the texts that hold it and the words there from and up to which it runs."""
+        ends = self.first + self.n_words
         if not len(self.terms) or not len(phrases.items):
             return
         at = np.minimum(np.searchsorted(self.terms, phrases.words), len(self.terms) - 1)
@@ -146,21 +147,27 @@ class _Segment:
                 t = at[own][k]
                 shifted = self.positions[self.begin[t] : self.begin[t + 1]] - k
                 if starts is None:
-                    starts = shifted
+                    starts, text = shifted, np.searchsorted(ends, shifted + k, "right")
                 elif slack:
-                    near = np.searchsorted(shifted, starts - slack)
-                    starts = starts[(near < len(shifted)) & (shifted[np.minimum(near, len(shifted) - 1)] <= starts + slack)]
+                    # The word must be near its place, and in the same text as the rarest one.
+                    near = np.searchsorted(shifted, np.maximum(starts - slack, self.first[text] - k))
+                    found = shifted[np.minimum(near, len(shifted) - 1)]
+                    holds = (near < len(shifted)) & (found <= np.minimum(starts + slack, ends[text] - 1 - k))
+                    starts, text = starts[holds], text[holds]
                 else:
                     near = np.minimum(np.searchsorted(shifted, starts), len(shifted) - 1)
-                    starts = starts[shifted[near] == starts]
+                    holds = shifted[near] == starts
+                    starts, text = starts[holds], text[holds]
                 if not len(starts):
                     break
             else:
-                # A phrase must not run from one text into the next.
-                text = np.searchsorted(self.first + self.n_words, starts, "right")
-                inside = (starts >= self.first[text]) & (starts + own.stop - own.start <= self.first[text] + self.n_words[text])
+                begin, end = starts - self.first[text], starts + (own.stop - own.start) - self.first[text]
+                if slack:
+                    begin, end = np.maximum(begin, 0), np.minimum(end, self.n_words[text])
+                # An exact phrase must not run from one text into the next.
+                inside = (begin >= 0) & (end <= self.n_words[text])
                 if inside.any():
-                    yield p, starts[inside]
+                    yield p, text[inside], begin[inside], end[inside]
 
 
 def find_phrases(index: DataFrame, items: DataFrame, folder: str, window: int = 10, slack: int = 0) -> DataFrame:
@@ -183,11 +190,9 @@ def find_phrases(index: DataFrame, items: DataFrame, folder: str, window: int =
                 for i in range(batch.num_rows):
                     row = {name: batch.column(name)[i] for name in batch.schema.names}
                     segment, found = _Segment(row), {}
-                    for p, starts in segment.occurrences(phrases, slack):
-                        size = int(phrases.first[p + 1] - phrases.first[p])
-                        texts = np.searchsorted(segment.first + segment.n_words, starts, "right")
-                        for text, start in zip(texts.tolist(), (starts - segment.first[texts]).tolist(), strict=True):
-                            found.setdefault((text, phrases.items[p]), []).append({"from": start, "to": start + size})
+                    for p, *places in segment.occurrences(phrases, slack):
+                        for text, start, end in zip(*(x.tolist() for x in places), strict=True):
+                            found.setdefault((text, phrases.items[p]), []).append({"from": start, "to": end})
                     if found:
                         texts, names = zip(*found, strict=True)
                         runs = pa.array(list(found.values()), pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))

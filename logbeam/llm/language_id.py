@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logbeam.llm.wordarrays import blocks
 
@@ -47,17 +48,31 @@ def learn_dictionaries(samples: DataFrame, limit: int = 400) -> dict[str, bytes]
     """A dictionary for every language, from at most ``limit`` of its documents.
 
     ``samples`` has ``id``, ``text`` and ``lang``. Pieces are taken evenly from
-    all of a language's sample; null languages and texts are left out.
+    all of a language's sample; null languages and texts are left out. However
+    many languages there are, the ids are read once and the texts once, and only
+    the chosen pieces reach the driver.
     """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(_letters(batch.column(2))):
+                pieces = _pieces(text)
+                lang, rank = (pa.array([batch.column(i)[row].as_py()] * len(pieces), batch.schema.types[i]) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([lang, rank, pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], ["lang", "rank", "number", "piece"])
+
     known = samples.where("lang is not null and text is not null")
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    picked = known.select("id", "lang").withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= limit)
+    # At most ``limit`` rows for each language.
+    picked = F.broadcast(picked.groupBy("id", "lang").agg(F.min("rank").alias("rank")))
+    pieces = known.join(picked, ["id", "lang"]).select("lang", "rank", "text").mapInArrow(cut, "lang string, rank int, number int, piece binary")
+    every = Window.partitionBy("lang")
+    step = F.greatest(F.lit(1), F.floor(F.count("*").over(every) * PIECE_BYTES / DICTIONARY_BYTES))
+    placed = pieces.select("*", (F.row_number().over(every.orderBy("rank", "number", "piece")) - 1).alias("place"), step.alias("step"))
     found = {}
-    for (lang,) in known.select("lang").distinct().orderBy("lang").collect():
-        ids = known.where(F.col("lang") == lang).select("id").orderBy(F.xxhash64("id"), "id").limit(limit)
-        texts = known.where(F.col("lang") == lang).join(F.broadcast(ids), "id", "left_semi").select("text").toLocalIterator()
-        pieces = [p for (text,) in texts for p in _pieces(next(_letters(pa.array([text]))))]
-        step = max(1, len(pieces) * PIECE_BYTES // DICTIONARY_BYTES)
-        found[lang] = b"".join(pieces[::step])[:DICTIONARY_BYTES]
-    return {lang: text for lang, text in found.items() if len(text) >= 8}
+    for lang, _, piece in sorted(placed.where("place % step = 0").select("lang", "place", "piece").collect()):
+        found[lang] = found.get(lang, b"") + bytes(piece)
+    return {lang: text[:DICTIONARY_BYTES] for lang, text in found.items() if len(text) >= 8}
 
 
 class _Compressors:

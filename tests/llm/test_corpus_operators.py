@@ -117,7 +117,9 @@ def test_contamination_counts_words_inside_windows(spark, folder):
 
 
 def test_near_phrases_allow_words_off_their_place(spark, folder):
-    documents = frame(spark, [(1, "alpha beta very gamma delta"), (2, "alpha beta gamma delta"), (3, "delta gamma beta")])
+    # The fourth text ends before "delta", with which the fifth begins.
+    texts = ["alpha beta very gamma delta", "alpha beta gamma delta", "delta gamma beta", "alpha beta gamma", "delta"]
+    documents = frame(spark, list(enumerate(texts)))
     items = frame(spark, [(7, "alpha beta gamma delta")], "item long, text string")
     index = benchmark_index.build_index(documents.coalesce(1), items, folder + "/index")
     exact = benchmark_index.find_phrases(index, items, folder + "/exact", 4)
