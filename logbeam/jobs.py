@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from logbeam.operators import attacks as AT
 from logbeam.operators import behaviour as BH
 from logbeam.operators import classify as C
 from logbeam.operators import clients as CL
+from logbeam.operators import concurrency as CO
 from logbeam.operators import deliveries as D
 from logbeam.operators import endpoints as EP
 from logbeam.operators import forecast as FC
@@ -37,6 +39,8 @@ from logbeam.operators import shifts as LS
 from logbeam.operators import sketches as SK
 from logbeam.plans import catch_up as CU
 from logbeam.plans import daily
+from logbeam.plans import erasure as ER
+from logbeam.plans import late_windows as LW
 from logbeam.plans import maintenance as MT
 from logbeam.plans import reports as R
 from logbeam.plans import reprocess as RP
@@ -307,6 +311,12 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     return D.delivery_lag(_tables(spark, root).log_deliveries())
 
 
+def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Per server and hour, the most requests in progress at one instant, without lines of re-delivered files."""
+    deliveries = _tables(spark, root).log_deliveries()
+    return CO.peak_concurrency(C.classify_lines(D.kept_lines(_all_lines(spark, root), deliveries)), deliveries)
+
+
 # ---- stored tables ---------------------------------------------------------
 
 def metrics_by_time_range(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -455,6 +465,33 @@ def reprocess_format_change(spark: SparkSession, root: str, fmt: LogFormat = EXT
     return RP.reprocess(spark, lines_for_dates(_tables(spark, root).access_lines(), dates), store, fmt)
 
 
+def repair_late_windows(spark: SparkSession, root: str, store: LogStore | None = None) -> DataFrame:
+    """Completes the stored metrics of hours whose lines lie in files of several dates; returns those rows.
+
+    Without a ``store``, every log date is loaded into a new one first.
+    """
+    if store is None:
+        store = _seeded_store(spark, root, dead_letters=False, top_ips=False)
+        upsert_hourly_metrics(spark, root, store)
+    return LW.repair_late_windows(_classified(spark, root), store)
+
+
+def erase_client_data(spark: SparkSession, root: str, addresses: tuple[str, ...] = ("100.64.23.7",)) -> DataFrame:
+    """Takes addresses out of lines, dead letters and top lists; counts what changed per table and date.
+
+    Dates with an address are rewritten in a new folder, and the given tables stay as they are.
+    """
+    t = _tables(spark, root)
+    work = fresh_work_dir(spark, "logbeam-erased")
+    erased = {
+        "access_lines": ER.erase_from_lines(_all_lines(spark, root), addresses, f"{work}/access_lines"),
+        "dead_letter_history": ER.erase_from_dead_letters(t.dead_letter_history(), addresses, f"{work}/dead_letter_history"),
+        "top_ip_history": ER.erase_from_top_ips(t.top_ip_history(), addresses, f"{work}/top_ip_history"),
+    }
+    first, *rest = (table.changes.select(F.lit(name).alias("table_name"), "*") for name, table in erased.items())
+    return reduce(DataFrame.unionByName, rest, first)
+
+
 # ---- sketches --------------------------------------------------------------
 
 def approx_hourly_p95(spark: SparkSession, root: str) -> DataFrame:

@@ -49,8 +49,8 @@ def by_latency(events: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _hourly_partials(events: DataFrame, keys) -> DataFrame:
-    return by_latency(events, *keys).groupBy(*keys).agg(
+def _hourly_partials(counted: DataFrame, keys) -> DataFrame:
+    return counted.groupBy(*keys).agg(
         F.sum("n").alias("request_count"),
         F.sum("errors").alias("error_count"),
         sum_hundredths(F.col("latency_c"), F.col("n")).alias("latency_sum"),
@@ -69,9 +69,14 @@ def metrics_from_events(events: DataFrame, keys=METRIC_KEYS, rate_keys=None) ->
 
     ``rate_keys`` defaults to ``keys`` without ``status_category``.
     """
+    return metrics_from_counts(by_latency(events, *keys), keys, rate_keys)
+
+
+def metrics_from_counts(counted: DataFrame, keys=METRIC_KEYS, rate_keys=None) -> DataFrame:
+    """The same from the rows of ``by_latency``, which may be counted by further keys."""
     keys = list(keys)
     rate_keys = list(rate_keys) if rate_keys is not None else [k for k in keys if k != "status_category"]
-    g = _hourly_partials(events, keys)
+    g = _hourly_partials(counted, keys)
     w = Window.partitionBy(*rate_keys)
     return g.select(
         *keys,
@@ -99,7 +104,8 @@ def endpoint_error_rate(classified: DataFrame) -> DataFrame:
 
 def hourly_traffic_totals(classified: DataFrame) -> DataFrame:
     """Per date and hour, all endpoints together, recomputed from events."""
-    g = _hourly_partials(valid_events(classified), ["log_date", "window_start"])
+    keys = ("log_date", "window_start")
+    g = _hourly_partials(by_latency(valid_events(classified), *keys), keys)
     return g.select(
         "log_date",
         "window_start",
