@@ -22,8 +22,8 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-# Sites whose pages no corpus should hold, under any top-level domain of the crawl.
-UNWANTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+# Words in the names of sites whose pages no corpus should hold.
+UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 # Labelled documents that a classifier is fitted on, at most.
 TRAINING_DOCUMENTS = 8_000
@@ -52,11 +52,14 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> Data
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every page's url, by the longest rule that fits or else by the list of unwanted sites."""
+    """The verdict on every page's url, by the longest rule that fits or else by the list of unwanted sites.
+
+    The list has every host of the pages with an unwanted word between the dots and hyphens of its name.
+    """
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    domains = spark.range(len(UNWANTED_SITES)).select(F.get(F.array(*map(F.lit, UNWANTED_SITES)), F.col("id")).alias("site"))
-    tops = F.explode(F.array(*(F.lit(t) for t in ("com", "net", "org"))))
-    block_list = domains.select("site", tops.alias("top")).select(F.concat("site", F.lit(".example."), "top", F.lit("/")).alias("key"))
+    host, _ = url_filter.split_url(F.col("url"))
+    unwanted = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, UNWANTED_WORDS)))
+    block_list = pages.select(host.alias("host")).where(unwanted).select(F.concat("host", F.lit("/")).alias("key"))
     rules = url_filter.compile_rules(pages, URL_RULES, block_list, fresh_work_dir(spark, "url-rules"))
     return rules.judge(pages).select("page_id", "host", "path", "rule", "verdict")
 

@@ -15,49 +15,59 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.llm.literals import long_array
-
 MAX_LEVELS = 64
+# One position for each key takes the least space. So few keys may have more, which ends the cascade sooner.
+FEW_KEYS = 10_000
+
+
+# Bits in each byte of a filter. Such bytes are ASCII characters, whose codes Spark reads fast.
+BYTE_BITS = 7
+CHUNK_BYTES = 8192
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A bit set of 64-bit words, with ``hashes`` positions for each key."""
+    """A bit set with ``hashes`` positions for each key; one constant, however many positions are tested."""
 
-    words: tuple[int, ...]
+    bits: bytes
     hashes: int
     seed: int
 
-    def _position(self, key: Column, i: int) -> Column:
-        return _position(key, self.seed, i, 64 * len(self.words))
-
     def might_contain(self, key: Column) -> Column:
-        words = long_array(self.words)
-        tests = []
-        for i in range(self.hashes):
-            at = self._position(key, i)
-            tests.append(F.getbit(F.get(words, F.shiftright(at, 6)), at.bitwiseAND(F.lit(63)).cast("int")) == 1)
-        return reduce(Column.__and__, tests)
+        bits = F.lit(self.bits)
 
+        def is_set(at: Column) -> Column:
+            byte = F.substring(bits, (F.floor(at / BYTE_BITS) + 1).cast("int"), F.lit(1))
+            return F.getbit(F.ascii(byte.cast("string")), F.pmod(at, F.lit(BYTE_BITS)).cast("int")) == 1
 
-def _position(key: Column, seed: int, i: int, bits: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(seed), F.lit(i)), F.lit(bits).cast("long"))
+        return F.forall(_positions(key, self.seed, self.hashes, len(self.bits)), is_set)
+
+
+def _positions(key: Column, seed: int, hashes: int, n_bytes: int) -> Column:
+    n_bits = F.lit(BYTE_BITS * n_bytes).cast("long")
+    return F.array(*(F.pmod(F.xxhash64(key, F.lit(seed), F.lit(i)), n_bits) for i in range(hashes)))
 
 
 def build_bloom(keys: DataFrame, n_keys: int, hashes: int, seed: int) -> BloomFilter:
-    """A filter over column ``key`` that passes about one in 2**hashes of other keys."""
-    n_words = max(1, math.ceil(n_keys * hashes / math.log(2) / 64))
-    positions = F.explode(F.array(*(_position(F.col("key"), seed, i, 64 * n_words) for i in range(hashes))))
-    bits = keys.select(positions.alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
-    words = [0] * n_words
-    for word, value in bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))"))).collect():
-        words[word] = value
-    return BloomFilter(tuple(words), hashes, seed)
+    """A filter over column ``key`` that passes about one in 2**hashes of other keys.
+
+    Spark joins the bits to long texts; the driver only strings these together.
+    """
+    n_bytes = max(1, math.ceil(n_keys * hashes / math.log(2) / BYTE_BITS))
+    at = F.explode(_positions(F.col("key"), seed, hashes, n_bytes))
+    ones = keys.select(at.alias("at")).select(
+        F.floor(F.col("at") / BYTE_BITS).alias("byte"), F.expr(f"shiftleft(1, cast(at % {BYTE_BITS} as int))").alias("value")
+    )
+    zeros = keys.sparkSession.range(n_bytes).select(F.col("id").alias("byte"), F.lit(0).alias("value"))
+    filled = ones.union(zeros).groupBy("byte").agg(F.bit_or("value").alias("value"))
+    in_order = F.array_sort(F.collect_list(F.struct("byte", "value")))
+    text = F.array_join(F.transform(in_order, lambda b: F.char(b["value"])), "")
+    chunks = filled.groupBy(F.floor(F.col("byte") / CHUNK_BYTES).alias("chunk")).agg(text.alias("text")).collect()
+    return BloomFilter("".join(c["text"] for c in sorted(chunks)).encode("ascii"), hashes, seed)
 
 
 @dataclass(frozen=True)
@@ -66,10 +76,10 @@ class FilterCascade:
 
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed; null for a null key."""
-        listed = F.lit(len(self.levels) % 2 == 1)
-        for n in range(len(self.levels), 0, -1):
-            listed = F.when(~self.levels[n - 1].might_contain(key), F.lit(n % 2 == 0)).otherwise(listed)
-        return F.when(key.isNotNull(), listed)
+        answer = F.when(key.isNull(), None)
+        for n, level in enumerate(self.levels, 1):
+            answer = answer.when(~level.might_contain(key), F.lit(n % 2 == 0))
+        return answer.otherwise(F.lit(len(self.levels) % 2 == 1))
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> FilterCascade:
@@ -92,7 +102,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> FilterCascade:
         n = outside.count()
         if not n:
             return FilterCascade(tuple(levels))
-        levels.append(build_bloom(outside, n, 1, len(levels) + 1))
+        levels.append(build_bloom(outside, n, 1 if n > FEW_KEYS else 8, len(levels) + 1))
         inside, outside = outside, inside
     raise RuntimeError(f"{MAX_LEVELS} levels still pass other keys; are the keys distinct?")
 

@@ -10,9 +10,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logbeam.llm import benchmark_index, language_id, near_duplicates, packing, repeated_passages, sharding, toxicity, url_filter
+from logbeam.llm import benchmark_index, language_id, near_duplicates, packing, queries, repeated_passages, sharding, toxicity, url_filter
 from logbeam.llm.components import connected_components
 from logbeam.llm.decision_list import covers, learn_decision_list
 from logbeam.llm.recurrent import WindowNetwork
@@ -185,6 +186,22 @@ def test_cascade_is_exact_on_its_universe(spark, folder):
     assert wrong.count() == 0 and len(cascade.levels) > 1
 
 
+def test_cascade_holds_long_lists(spark, folder):
+    spark.range(60_000).selectExpr("concat('site', id, '.net/') as key", "id % 3 = 0 as listed").write.parquet(folder)
+    universe = spark.read.parquet(folder)
+    cascade = url_filter.build_cascade(universe.where("listed").select("key"), universe.select("key"))
+    assert universe.where(cascade.contains(universe["key"]) != universe["listed"]).count() == 0
+    assert sum(len(level.bits) for level in cascade.levels) < 2 * 20_000
+    assert spark.range(1).select(cascade.contains(F.lit(None).cast("string"))).first()[0] is None
+
+
+def test_unwanted_hosts_of_the_pages_are_blocked(spark, folder):
+    urls = ["http://casino-win.example.net/x", "http://m.free-bets.net", "http://alphabets.net/", "http://adsorb.example.net/casino", "http://casino.example.org/", None]
+    frame(spark, list(enumerate(urls)), "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    verdicts = {r.page_id: r.verdict for r in queries.judged_urls(spark, folder).collect()}
+    assert [verdicts[i] for i in range(len(urls))] == ["block", "block", "allow", "allow", "allow", "allow"]
+
+
 def test_text_counts_match_brute_force(spark):
     repeated = " ".join(WORDS[:9])
     rows = [(1, f"{repeated} x {repeated}\nsame line\nsame line\n\n\n### a|b"), (2, "UP UP up!? 12"), *ODD]
