@@ -27,10 +27,11 @@ def attack_sequences(classified: DataFrame, folder: str, min_failures: int = 3)
     moments = counted.groupBy("ip", "ts").agg(
         F.sum("failures").alias("failures"), F.min(F.when(F.col("successes") > 0, F.col("endpoint"))).alias("success_endpoint")
     )
-    # A run ends at the first success at or after each of its failures.
-    ahead = Window.partitionBy("ip").orderBy("ts").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A run ends at the first success at or after each of its failures. Going back in time, that is the last one
+    # met so far, which takes one step for each row instead of a search through all that follow.
+    ahead = Window.partitionBy("ip").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     success = F.when(F.col("success_endpoint").isNotNull(), F.struct("ts", "success_endpoint"))
-    ended = moments.withColumn("success", F.first(success, ignorenulls=True).over(ahead)).where("success is not null and failures > 0")
+    ended = moments.withColumn("success", F.last(success, ignorenulls=True).over(ahead)).where("success is not null and failures > 0")
     by_endpoint = counted.where("failures > 0").select("ip", "ts", "endpoint", "failures").join(ended.select("ip", "ts", "success"), ["ip", "ts"])
     by_endpoint = by_endpoint.groupBy("ip", "success", "endpoint").agg(F.sum("failures").alias("failures"), F.min("ts").alias("since"))
     runs = by_endpoint.groupBy("ip", "success").agg(

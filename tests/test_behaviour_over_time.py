@@ -87,6 +87,12 @@ def test_attacks_match_a_loop_over_each_client(classified, events, folder):
     assert sorted(map(tuple, attack_sequences(classified, folder, min_failures=1).collect())) == sorted(expected)
 
 
+def test_attack_runs_are_found_in_one_pass_over_a_client(classified, folder):
+    # A frame that reaches to the end is searched anew for every row.
+    plan = attack_sequences(classified, folder)._jdf.queryExecution().toString().lower()
+    assert "currentrow" in plan and "unboundedfollowing" not in plan
+
+
 def test_latency_shifts_match_a_loop_over_all_cuts(classified, events, folder):
     expected = {}
     endpoints = defaultdict(list)
