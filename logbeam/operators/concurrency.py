@@ -1,9 +1,11 @@
 """How many requests a server worked on at the same time.
 
 Every request raises the number in progress when it starts and lowers it when
-it ends. Changes are summed by server and instant before any shuffle, and
-running totals are taken within single minutes first, so the busiest server's
-requests never meet in one task; only its minutes do.
+it ends. Requests start at whole seconds, and the number can only peak when one
+starts or an hour begins, so ends count from the next whole second on: every
+server has at most one change a second, however busy it is. Running totals are
+taken within single minutes first, so the busiest server's requests never meet
+in one task; only its minutes do.
 """
 
 from __future__ import annotations
@@ -13,26 +15,25 @@ from pyspark.sql import functions as F
 
 from logbeam.operators.classify import valid_events
 
-_MINUTE = 60_000_000
+_MINUTE = 60
 _HOUR = 60 * _MINUTE
 
 
 def _changes(classified: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per server and instant (microseconds): the change of the number in progress, and requests started.
+    """Per server and second: the change of the number in progress, and requests started.
 
-    Every hour in which a request starts has a row at its first instant, as the
+    Every hour in which a request starts has a row at its first second, as the
     requests in progress at that time count for it too.
     """
-    start = F.unix_micros("ts")
+    start = F.unix_seconds("ts")
     # Latencies are hundredths of a millisecond.
-    end = start + F.col("latency_c") * 10
-    steps = [(start, 1, 1), (end, -1, 0), (start - F.pmod(start, F.lit(_HOUR)), 0, 0)]
-    step = F.array(*(F.struct(at.alias("at"), F.lit(c).alias("change"), F.lit(n).alias("started")) for at, c, n in steps))
-    per_file = valid_events(classified).select("delivery_id", F.inline(step)).groupBy("delivery_id", "at").agg(
-        F.sum("change").alias("change"), F.sum("started").alias("started")
-    )
+    end = start + F.expr("(latency_c + 99999) div 100000")
+    counted = valid_events(classified).groupBy("delivery_id", start.alias("start"), end.alias("end")).agg(F.count("*").alias("n"))
+    n, none = F.col("n"), F.lit(0).cast("long")
+    steps = [(F.col("start"), n, n), (F.col("end"), -n, none), (F.col("start") - F.pmod("start", F.lit(_HOUR)), none, none)]
+    step = F.array(*(F.struct(at.alias("at"), change.alias("change"), started.alias("started")) for at, change, started in steps))
     servers = deliveries.groupBy("delivery_id").agg(F.min("server").alias("server"))
-    return per_file.join(servers, "delivery_id", "left").groupBy("server", "at").agg(
+    return counted.join(servers, "delivery_id", "left").select("server", F.inline(step)).groupBy("server", "at").agg(
         F.sum("change").alias("change"), F.sum("started").alias("started")
     )
 
@@ -60,8 +61,8 @@ def peak_concurrency(classified: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     return hours.where("request_count > 0").select(
         "server",
-        F.timestamp_micros(F.col("hour") * _HOUR).alias("hour_start"),
+        F.timestamp_seconds(F.col("hour") * _HOUR).alias("hour_start"),
         "request_count",
         F.col("peak.level").alias("peak_requests"),
-        F.timestamp_micros(-F.col("peak.before")).alias("peak_at"),
+        F.timestamp_seconds(-F.col("peak.before")).alias("peak_at"),
     )

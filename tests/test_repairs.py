@@ -11,7 +11,7 @@ from lines import dated_lines_frame, line, lines_frame
 from logbeam import jobs
 from logbeam.operators import classify as C
 from logbeam.operators import deliveries as D
-from logbeam.operators.concurrency import peak_concurrency
+from logbeam.operators.concurrency import _changes, peak_concurrency
 from logbeam.operators.metrics import hourly_metrics
 from logbeam.plans import erasure
 from logbeam.plans.late_windows import repair_late_windows
@@ -53,6 +53,12 @@ def test_long_requests_count_in_later_hours(spark):
     assert {r.server for r in found} == {None}
 
 
+def test_a_busy_server_has_one_change_a_second(spark):
+    lines = [line(seconds=f"0.{i:03}") for i in range(1, 60)]
+    changes = _changes(C.classify_lines(lines_frame(spark, lines)), spark.createDataFrame([], LOG_DELIVERIES))
+    assert sorted((r.change, r.started) for r in changes.collect()) == [(-59, 0), (0, 0), (59, 59)]
+
+
 def test_lines_of_unlisted_files_are_kept(spark):
     at = dt.datetime(2024, 1, 16)
     listed = [(i, f"{i}.log", "web", 2024, 1, 15, "same", at + dt.timedelta(hours=i)) for i in (1, 2)]
