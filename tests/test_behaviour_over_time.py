@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logbeam import jobs
 from logbeam.operators import classify as C
 from logbeam.operators.attacks import attack_sequences
+from logbeam.operators.clients import bot_ip_hours
 from logbeam.operators.format_drift import format_drift_report, line_shape
 from logbeam.operators.returning import client_summaries, returning_clients
 from logbeam.operators.routes import endpoint_routes, route_discovery
@@ -93,6 +94,14 @@ def test_attack_runs_are_found_in_one_pass_over_a_client(classified, folder):
     assert "currentrow" in plan and "unboundedfollowing" not in plan
 
 
+def test_endpoints_are_told_apart_for_busy_clients_only(spark):
+    lines = [line(target=f"/{i % 2}", status="404" if i else "200") for i in range(3)] + [line(ip="b")] * 2
+    busy = bot_ip_hours(C.classify_lines(lines_frame(spark, lines)), threshold=3)
+    assert [tuple(r)[1:] for r in busy.collect()] == [("10.0.0.1", 3, 2, 2)]
+    plan = busy._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Filter (request_count")
+
+
 def test_latency_shifts_match_a_loop_over_all_cuts(classified, events, folder):
     expected = {}
     endpoints = defaultdict(list)
