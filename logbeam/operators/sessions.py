@@ -2,8 +2,11 @@
 
 Two requests in one slice of time as wide as the longest pause always belong
 to one visit. So requests are first counted by client, slice and endpoint, which
-combines a busy client's requests before any shuffle; visits are then joined
-from slices, of which even the busiest client has few.
+spreads a busy client over many tasks; visits are then joined from slices, of
+which even the busiest client has few.
+
+Most clients send few requests in a slice or visit, so rows are dealt out by
+these before they are counted: partial counts would be wider than the rows.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ from logbeam.operators.metrics import is_error
 
 def _request_slices(classified: DataFrame, gap_minutes: int) -> DataFrame:
     """Requests by client, slice of time and endpoint: number, errors, bytes, first and last time."""
-    micros = F.unix_micros("ts")
-    part = F.floor(micros / F.lit(gap_minutes * 60_000_000)).alias("slice")
-    return valid_events(classified).groupBy("ip", part, "endpoint").agg(
+    # Log times are whole seconds.
+    at = F.unix_seconds("ts")
+    part = F.floor(at / F.lit(gap_minutes * 60)).alias("slice")
+    requests = valid_events(classified).select("ip", part, "endpoint", at.alias("at"), is_error().alias("error"), "bytes_sent")
+    return requests.repartition("ip", "slice").groupBy("ip", "slice", "endpoint").agg(
         F.count("*").alias("n"),
-        F.count_if(is_error()).alias("errors"),
+        F.count_if("error").alias("errors"),
         F.sum(F.col("bytes_sent").cast("decimal(38,0)")).alias("bytes"),
-        F.min(micros).alias("first"),
-        F.max(micros).alias("last"),
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
     )
 
 
@@ -40,12 +45,12 @@ def client_sessions(classified: DataFrame, folder: str, gap_minutes: int = 30) -
     by_time = Window.partitionBy("ip").orderBy("slice")
     slices = requests.groupBy("ip", "slice").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     pause = F.col("first") - F.lag("last").over(by_time)
-    opens = F.when(pause.isNull() | (pause > gap_minutes * 60_000_000), F.col("first"))
+    opens = F.when(pause.isNull() | (pause > gap_minutes * 60), F.col("first"))
     visits = slices.withColumn("opens", opens).select("ip", "slice", F.last("opens", ignorenulls=True).over(by_time).alias("visit"))
     by_endpoint = requests.join(visits, ["ip", "slice"]).groupBy("ip", "visit", "endpoint").agg(
         *(F.sum(c).alias(c) for c in ("n", "errors", "bytes")), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    sessions = by_endpoint.groupBy("ip", "visit").agg(
+    sessions = by_endpoint.repartition("ip", "visit").groupBy("ip", "visit").agg(
         F.max("last").alias("last"),
         F.sum("n").alias("request_count"),
         F.count("*").alias("unique_endpoints"),
@@ -56,8 +61,8 @@ def client_sessions(classified: DataFrame, folder: str, gap_minutes: int = 30) -
     )
     return sessions.select(
         "ip",
-        F.timestamp_micros("visit").alias("started_at"),
-        F.timestamp_micros("last").alias("ended_at"),
+        F.timestamp_seconds("visit").alias("started_at"),
+        F.timestamp_seconds("last").alias("ended_at"),
         *("request_count", "unique_endpoints", "error_count", "total_bytes"),
         F.col("entry.endpoint").alias("entry_endpoint"),
         F.col("exit.endpoint").alias("exit_endpoint"),

@@ -21,7 +21,7 @@ from logbeam.operators.clients import bot_ip_hours
 from logbeam.operators.format_drift import format_drift_report, line_shape
 from logbeam.operators.returning import client_summaries, returning_clients
 from logbeam.operators.routes import endpoint_routes, route_discovery
-from logbeam.operators.sessions import client_sessions
+from logbeam.operators.sessions import _request_slices, client_sessions
 from logbeam.operators.sharing import shareable_events
 from logbeam.operators.shifts import latency_shifts
 from logbeam.schemas import ACCESS_LINES, LOG_DELIVERIES
@@ -73,6 +73,12 @@ def test_a_pause_of_exactly_the_gap_keeps_a_session(spark, folder):
     assert [r.request_count for r in found] == [4, 1]
 
 
+def test_visits_are_counted_after_requests_are_dealt_out(classified):
+    # Partial counts are wider than the requests themselves.
+    plan = _request_slices(classified, 30)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_attacks_match_a_loop_over_each_client(classified, events, folder):
     expected = []
     for ip, requests in by_client(events).items():
