@@ -18,7 +18,6 @@ from logbeam.operators import clients as CL
 from logbeam.operators import metrics as M
 from logbeam.operators.sketches import hourly_latency_sketches
 from logbeam.plans import daily
-from logbeam.schemas import HOURLY_METRICS_MEASURES
 from logbeam.session import fresh_work_dir
 from logbeam.sinks.store import LogStore, load_key
 
@@ -26,36 +25,32 @@ SUMMARY_SCHEMA = (
     "log_date string, lines bigint, rejected_before bigint, rejected_after bigint, metric_rows_added bigint, "
     "metric_rows_changed bigint, dead_letters_recovered bigint"
 )
-_OUTCOME = ("reason", "ip", "method", "target", "ts", "offset_sec", "status_code", "bytes_sent", "latency_c")
+_OUTCOME = ("log_date", "before", "after", "reason", "ip", "method", "target", "ts", "offset_sec", "status_code", "bytes_sent", "latency_c")
 
 
 def both_outcomes(lines: DataFrame, old: LogFormat, new: LogFormat) -> DataFrame:
-    """``value`` and ``log_date`` of every line, with its outcome ``before`` and ``after`` the correction.
+    """Every line's outcome ``before`` and ``after`` the correction: one row if they are the same, else two.
 
-    Lines that neither format rejects go without their text.
+    Rows of valid outcomes go without the line's text.
     """
-    lines = lines.select("value", "log_date")
-    for name, fmt in (("before", old), ("after", new)):
-        carried = lines.columns
-        lines = C.classify_lines(lines, fmt).select(*carried, F.struct(*_OUTCOME).alias(name))
-    rejected = F.col("before.reason").isNotNull() | F.col("after.reason").isNotNull()
-    return lines.withColumn("value", F.when(rejected, truncate_raw_line(F.col("value"))))
+    outcomes = C.classify_before_and_after(lines.select("value", "log_date"), old, new)
+    text = F.when(F.col("reason").isNotNull(), truncate_raw_line(F.col("value")))
+    return outcomes.select(text.alias("value"), *_OUTCOME)
 
 
-def changed_metric_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_metric_rows(both: DataFrame) -> DataFrame:
     """Per log date, metric rows that exist only afterwards, and those with another measure than before."""
-    was = before.select(*M.METRIC_KEYS, F.struct(*HOURLY_METRICS_MEASURES).alias("was"))
-    both = after.select(*M.METRIC_KEYS, F.struct(*HOURLY_METRICS_MEASURES).alias("now")).join(was, list(M.METRIC_KEYS), "left")
-    return both.groupBy("log_date").agg(
-        F.count_if(F.col("was").isNull()).alias("metric_rows_added"),
-        F.count_if(F.col("was").isNotNull() & ~F.col("was").eqNullSafe(F.col("now"))).alias("metric_rows_changed"),
+    was, now = F.col("before"), F.col("after")
+    return both.where("after is not null").groupBy("log_date").agg(
+        F.count_if(was.isNull()).alias("metric_rows_added"),
+        F.count_if(was.isNotNull() & ~was.eqNullSafe(now)).alias("metric_rows_changed"),
     )
 
 
 def recovered_dead_letters(outcomes: DataFrame) -> DataFrame:
     """``raw_line`` and ``log_date`` of dead letters that no line gives any more."""
-    texts = outcomes.where("value is not null").groupBy(F.col("value").alias("raw_line"), "log_date").agg(
-        F.count("before.reason").alias("before"), F.count("after.reason").alias("after")
+    texts = outcomes.where("value is not null and reason is not null").groupBy(F.col("value").alias("raw_line"), "log_date").agg(
+        F.count_if(F.col("before")).alias("before"), F.count_if(F.col("after")).alias("after")
     )
     return texts.where("before > 0 and after = 0").select("raw_line", "log_date")
 
@@ -69,21 +64,23 @@ def reprocess(spark: SparkSession, lines: DataFrame, store: LogStore, new: LogFo
     stamp = F.lit(daily.now_utc()).cast("timestamp_ntz")
     work = fresh_work_dir(spark, "logbeam-reprocess")
     outcomes = both_outcomes(lines, old, new)
-    outcomes.write.partitionBy("log_date").parquet(f"{work}/outcomes")
+    outcomes.write.parquet(f"{work}/outcomes")
     outcomes = spark.read.schema(outcomes.schema).parquet(f"{work}/outcomes")
-    before, after = (outcomes.select("value", "log_date", f"{side}.*") for side in ("before", "after"))
+    after = outcomes.where("after")
 
-    metrics = M.hourly_metrics(after)
-    metrics.write.parquet(f"{work}/metrics")
-    metrics = spark.read.parquet(f"{work}/metrics")
+    M.metrics_before_and_after(outcomes).write.parquet(f"{work}/metrics")
+    both = spark.read.parquet(f"{work}/metrics")
+    metrics = both.where("after is not null").select(*M.METRIC_KEYS, "after.*")
     recovered_dead_letters(outcomes).write.parquet(f"{work}/recovered")
     recovered = spark.read.parquet(f"{work}/recovered")
 
     counts = outcomes.groupBy("log_date").agg(
-        F.count("*").alias("lines"), F.count("before.reason").alias("rejected_before"), F.count("after.reason").alias("rejected_after")
+        F.count_if(F.col("before")).alias("lines"),
+        F.count_if(F.col("before") & F.col("reason").isNotNull()).alias("rejected_before"),
+        F.count_if(F.col("after") & F.col("reason").isNotNull()).alias("rejected_after"),
     )
     freed = recovered.groupBy("log_date").agg(F.count("*").alias("dead_letters_recovered"))
-    summary = counts.join(changed_metric_rows(M.hourly_metrics(before), metrics), "log_date", "left").join(freed, "log_date", "left")
+    summary = counts.join(changed_metric_rows(both), "log_date", "left").join(freed, "log_date", "left")
     # One row per date, taken before the store changes.
     rows = summary.na.fill(0).select("log_date", *[part.split()[0] for part in SUMMARY_SCHEMA.split(", ")[1:]]).collect()
 

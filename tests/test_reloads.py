@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from lines import dated_lines_frame, line
 
-from logbeam.functions.logformat import EXTENDED_FORMAT
+from logbeam.functions.logformat import COMMON_FORMAT, EXTENDED_FORMAT
 from logbeam.plans.catch_up import catch_up
-from logbeam.plans.reprocess import reprocess
+from logbeam.plans.reprocess import both_outcomes, reprocess
 from logbeam.schemas import LOG_DELIVERIES
 from logbeam.sinks.store import LogStore
 
@@ -81,3 +81,16 @@ def test_a_stopped_removal_of_dead_letters_is_finished_by_the_next_load(spark, s
     assert store.dead_letters().count() == 3
     store.resume()
     assert [(r.raw_line, r.log_date) for r in store.dead_letters().collect()] == [("worse", "2024-01-15")]
+
+
+def test_lines_that_both_formats_read_alike_are_checked_once(spark):
+    combined = line(target="/b").replace(" 0.100", ' "-" "agent" 0.100')
+    lines = dated_lines_frame(spark, [(text, "2024-01-15") for text in (line(), line(status="999"), "bad", combined)])
+    outcomes = both_outcomes(lines, COMMON_FORMAT, EXTENDED_FORMAT)
+    assert sorted((r.before, r.after, r.reason, r.target) for r in outcomes.fillna("").collect()) == [
+        (False, True, "", "/b"),
+        (True, False, "pattern_mismatch", ""),
+        (True, True, "", "/a"),
+        (True, True, "invalid_field:status=999", "/a"),
+        (True, True, "pattern_mismatch", ""),
+    ]
