@@ -94,3 +94,10 @@ def test_lines_that_both_formats_read_alike_are_checked_once(spark):
         (True, True, "invalid_field:status=999", "/a"),
         (True, True, "pattern_mismatch", ""),
     ]
+
+
+def test_dead_letters_of_a_date_share_a_file(spark, store, tmp_path):
+    lines = dated_lines_frame(spark, [(f"bad {i}", f"2024-01-{15 + i % 2}") for i in range(200)])
+    catch_up(spark, lines, deliveries(spark), store)
+    assert store.dead_letters().count() == 200
+    assert len(list((tmp_path / "store" / "dead_letters").glob("log_date=*/*.parquet"))) == 2
